@@ -100,7 +100,10 @@ def upsert(
     # dynamic partition filter on the stored table's scan.
     current = stored.join(touched, partition_col, "left_semi").select(*columns)
     if precedence is None:
-        keep = current.join(updates.select(*key).distinct(), list(key), "left_anti")
+        keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+        # Null-safe equality: a NULL key part (an unassigned county, say) is a key too.
+        same = [current[k].eqNullSafe(keys[f"_k_{k}"]) for k in key]
+        keep = current.join(keys, same, "left_anti")
         merged = keep.unionByName(updates.select(*columns))
     else:
         merged = _reduce(current.unionByName(updates.select(*columns)), key, precedence, columns)
