@@ -25,7 +25,7 @@ from panelstats.plans.quality import expect_shape
 from panelstats.session import ensure_checkpoint_dir, job_dir
 from panelstats.sources import population as payloads_src
 from panelstats.sources import tables
-from panelstats.sources.sinks import write_table
+from panelstats.sources.sinks import upsert, write_table
 
 log = logging.getLogger(__name__)
 
@@ -258,17 +258,37 @@ def population_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
-def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest fetch's populations as integers; fails on any missing or bad value."""
-    from panelstats.functions.columns import strict_long
+def merge_population_fetches(payloads: DataFrame, out_dir: str) -> DataFrame:
+    """Merge fetches into the state-and-year population table; newer fetches win.
+
+    Skipped payloads and unusable records are quarantined with their reason.
+    The merge keeps, per state and year, the figure of the latest fetch
+    holding it (the largest if that fetch disagrees with itself), so applying
+    fetches oldest first, all at once, or the same fetch again gives the same
+    table.
+    """
+    records = payloads_src.population_records(payloads)
+    write_table(payloads_src.skipped_payloads(payloads), os.path.join(out_dir, "skipped_payloads"))
+    write_table(pop.record_problems(records), os.path.join(out_dir, "skipped_records"))
+    figures = pop.latest_figures(records.where(F.col("population").isNotNull()))
+    merged = upsert(
+        figures, os.path.join(out_dir, "population"), ("state_name", "year"), ("fetched_at", "population", "fetch_id"), "year"
+    )
+    return merged.select("state_name", "year", "population", "fetch_id")
 
-    records = payloads_src.latest_population_records(tables.population_payloads(spark, data_dir))
-    return records.select(
-        "state_name",
-        strict_long("population_raw", "Population", F.coalesce(F.col("state_name"), F.lit("?"))).alias("population"),
+
+def population_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state-and-year population table merged from every usable fetch."""
+    return merge_population_fetches(
+        tables.population_payloads(spark, data_dir), job_dir(spark, data_dir, "population_dimension_merge")
     )
 
 
+def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest fetch's populations as integers; fails on any missing or bad value."""
+    return payloads_src.strict_latest_populations(tables.population_payloads(spark, data_dir))
+
+
 def left_join_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.left_join_dimension(_panel(spark, data_dir), _dimension(spark, data_dir))
 
