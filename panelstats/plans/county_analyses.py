@@ -647,13 +647,14 @@ def learned_expected_changes(
 ) -> DataFrame:
     """Expected daily case change from the county's own recent history and weekday.
 
-    For each county-day the expectation is the mean change on the same weekday
-    over the previous ``weeks`` weeks, so a county that reports its weekend on
-    Mondays is expected to jump on Mondays.  The typical size of a miss is the
+    For each county-day the expectation is the median change on the same
+    weekday over the previous ``weeks`` weeks, so a county that reports its
+    weekend on Mondays is expected to jump on Mondays, and one spike does not
+    raise the expectation of the weeks after it.  The typical size of a miss is the
     sample deviation of past residuals (change minus expectation) over the same
     span.  A day is flagged when its residual exceeds ``threshold`` such
     deviations; days with fewer than ``min_history`` earlier same-weekday
-    changes are not judged.  Only past days are used, so the model can run on
+    changes, or fewer than two weeks of earlier residuals, are not judged.  Only past days are used, so the model can run on
     each new day as it arrives.
     """
     changes = county_changes(current.select(COUNTY, "date", "state_name", "confirmed_cases", "deaths"))
@@ -662,17 +663,16 @@ def learned_expected_changes(
     same_weekday = (
         Window.partitionBy(COUNTY, F.dayofweek("date")).orderBy(day).rangeBetween(-span, -1)
     )
-    expected = changes.withColumns(
-        {
-            "expected_change": F.avg("confirmed_cases_day").over(same_weekday),
-            "_history": F.count("confirmed_cases_day").over(same_weekday),
-        }
-    ).withColumn(
-        "expected_change", F.when(F.col("_history") >= min_history, F.col("expected_change"))
-    )
+    # At most ``weeks`` earlier values fall in the frame, so the sorted array is small.
+    history = changes.withColumn("_past", F.array_sort(F.collect_list("confirmed_cases_day").over(same_weekday)))
+    n = F.size("_past")
+    middle = (F.element_at("_past", F.floor((n + 1) / 2).cast("int")) + F.element_at("_past", F.floor(n / 2 + 1).cast("int"))) / 2
+    expected = history.withColumn("expected_change", F.when(n >= min_history, middle.cast("double")))
     resid = expected.withColumn("residual", F.col("confirmed_cases_day") - F.col("expected_change"))
     past = Window.partitionBy(COUNTY).orderBy(day).rangeBetween(-span, -1)
-    scored = resid.withColumn("residual_sd", F.stddev_samp("residual").over(past))
+    scored = resid.withColumn(
+        "residual_sd", F.when(F.count("residual").over(past) >= 14, F.stddev_samp("residual").over(past))
+    )
     flag = F.coalesce(
         F.abs(F.col("residual")) > F.lit(threshold) * F.col("residual_sd"), F.lit(False)
     ) & (F.col("residual_sd") > 0)
