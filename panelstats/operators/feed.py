@@ -82,9 +82,11 @@ def latest_delivery(rows: DataFrame) -> DataFrame:
 def current_rows(feed: DataFrame) -> DataFrame:
     """The current value of every county and date.
 
-    The usable rows are hash-partitioned by county once; the reduction and
-    every later per-county window reuse that partitioning, so the whole
-    county pipeline shuffles the feed a single time.  A county's rows are
-    bounded by its days of reporting times its deliveries per day.
+    The reduction aggregates on every task before it shuffles (a partial
+    ``max``), so repeated and revised deliveries collapse where they are read
+    and even a county, or a group of copies, holding a large share of the
+    feed never reaches one task whole; the shuffle then spreads rows by county
+    and date.  Later per-county windows shuffle the reduced rows, at most one
+    per county and calendar day.
     """
-    return latest_delivery(accepted_rows(feed).repartition("geo_id"))
+    return latest_delivery(accepted_rows(feed))

@@ -1,10 +1,11 @@
 """Analyses of the county feed, built on its current rows.
 
 Inputs are the current rows of :func:`panelstats.operators.feed.current_rows`
-(one row per ``geo_id`` and ``date``).  Per-county windows run on the
-partitioning that reduction already produced; state-level results aggregate
-per state and date first, so a state holding a large share of the counties
-never funnels its raw rows through one task.
+(one row per ``geo_id`` and ``date``), so a per-county window holds at most
+one row per calendar day however large the feed grows.  State-level results
+aggregate per state and date first (partial aggregation on every task), so a
+state holding a large share of the counties never funnels its raw rows
+through one task.
 """
 
 from __future__ import annotations
@@ -570,21 +571,31 @@ def county_reporting_coverage(current: DataFrame) -> DataFrame:
 
 
 def county_dimension(feed: DataFrame) -> DataFrame:
-    """One row per county id: latest label and state, reporting span, deliveries, labels."""
-    rows = feed.where(F.col(COUNTY).isNotNull()).repartition(COUNTY)
-    w = Window.partitionBy(COUNTY).orderBy(
-        F.desc("loaded_at"), F.desc("date"), F.asc("county"), F.asc("state_name")
-    )
+    """One row per county id: latest label and state, reporting span, deliveries, labels.
+
+    The latest label is the one delivered last (ties: later date, then the
+    smaller label and state).  It is found with two grouped reductions, both
+    aggregating on every task first: the smallest label per county and exact
+    delivery time and date, then the latest of those per county.  No task ever
+    holds a county's raw rows.
+    """
+    rows = feed.where(F.col(COUNTY).isNotNull())
     valid_date = F.when(F.col("date") <= utc_date("loaded_at"), F.col("date"))
-    latest = rows.withColumn("_rn", F.row_number().over(w))
-    return latest.groupBy(COUNTY).agg(
-        F.max(F.when(F.col("_rn") == 1, F.col("county"))).alias("county"),
-        F.max(F.when(F.col("_rn") == 1, F.col("state_name"))).alias("state_name"),
+    spans = rows.groupBy(COUNTY).agg(
         F.min(valid_date).alias("first_date"),
         F.max(valid_date).alias("last_date"),
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("county").alias("label_count"),
     )
+    per_delivery = rows.groupBy(COUNTY, "loaded_at", "date").agg(
+        F.min(F.struct("county", "state_name")).alias("_label")
+    )
+    latest = per_delivery.groupBy(COUNTY).agg(F.max(F.struct("loaded_at", "date", "_label")).alias("_l")).select(
+        COUNTY, F.col("_l._label.county").alias("county"), F.col("_l._label.state_name").alias("state_name")
+    )
+    return latest.join(spans, COUNTY).select(
+        COUNTY, "county", "state_name", "first_date", "last_date", "deliveries", "label_count"
+    )
 
 
 def county_late_arrivals(feed: DataFrame, allowed_days: int = 2) -> DataFrame:
@@ -642,6 +653,29 @@ def approx_distinct_counties(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 # --- learned expectations ----------------------------------------------------------
 
 
+def county_rolling_zscores(current: DataFrame, days: int = 28, min_history: int = 7) -> DataFrame:
+    """Case changes scored against the county's changes of the previous ``days`` days.
+
+    Unlike a whole-history score, a day's score uses only earlier days, so it
+    never changes when later days arrive.  NULL when fewer than
+    ``min_history`` earlier changes fall in the window or their deviation is
+    0.  The window is a range over calendar days, so gaps shorten it.
+    """
+    changes = county_changes(current.select(COUNTY, "date", "confirmed_cases", "deaths"))
+    past = Window.partitionBy(COUNTY).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    enough = F.count("confirmed_cases_day").over(past) >= min_history
+    stats = changes.select(
+        COUNTY,
+        "date",
+        "confirmed_cases_day",
+        F.when(enough, F.avg("confirmed_cases_day").over(past)).alias("rolling_mean"),
+        F.when(enough, F.stddev_samp("confirmed_cases_day").over(past)).alias("rolling_sd"),
+    )
+    return stats.withColumn(
+        "rolling_zscore", safe_divide(F.col("confirmed_cases_day") - F.col("rolling_mean"), F.col("rolling_sd"))
+    )
+
+
 def learned_expected_changes(
     current: DataFrame, weeks: int = 8, threshold: float = 3.0, min_history: int = 4
 ) -> DataFrame:

@@ -271,6 +271,11 @@ def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.iterative_outlier_trim(_current(spark, data_dir))
 
 
+def county_rolling_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case changes scored against each county's previous 28 days."""
+    return ca.county_rolling_zscores(_current(spark, data_dir))
+
+
 def learned_expected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.learned_expected_changes(_current(spark, data_dir))
 

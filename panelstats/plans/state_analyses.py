@@ -28,6 +28,7 @@ from panelstats.functions.columns import (
     month_start,
     outside_band,
     safe_divide,
+    week_start,
 )
 from panelstats.operators.series import (
     add_deltas,
@@ -57,10 +58,11 @@ def clean_panel(raw: DataFrame) -> DataFrame:
     Rows that agree on state and date are copies of each other, so keeping
     one row per state and date removes exactly the repeats, and, unlike a
     whole-row ``distinct``, lets the scan read only the columns an analysis
-    uses.  Hash-partitioning by state first lets the de-duplication and every
-    later window by state share one exchange.
+    uses.  Copies collapse on every task before the shuffle, so a state or a
+    group of copies holding a large share of the rows never reaches one task
+    whole; windows by state then see one row per state and day.
     """
-    return raw.repartition(KEY).dropDuplicates([KEY, "date"])
+    return raw.dropDuplicates([KEY, "date"])
 
 
 def only_state(raw: DataFrame, state: str) -> DataFrame:
@@ -183,6 +185,15 @@ def monthly_deaths_per_capita(panel: DataFrame, population: DataFrame) -> DataFr
     )
 
 
+def weekly_new_counts(panel: DataFrame) -> DataFrame:
+    """Per state and Monday-started week, clipped new cases and new deaths; 0 when all NULL."""
+    clipped = clip_columns(add_deltas(panel, COUNTERS, KEY), DELTAS)
+    return clipped.groupBy(KEY, week_start("date").alias("week_start")).agg(
+        sum_or_zero("confirmed_cases_day").alias("new_cases"),
+        sum_or_zero("deaths_day").alias("new_deaths"),
+    )
+
+
 def month_bucket(panel: DataFrame) -> DataFrame:
     """Calendar year, month, month start and ``yyyy-MM`` label of every row."""
     return panel.select(

@@ -176,6 +176,11 @@ def monthly_deaths_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.monthly_deaths_per_capita(_panel(spark, data_dir), dim)
 
 
+def state_weekly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly new cases and deaths per state, corrections clipped."""
+    return sa.weekly_new_counts(_panel(spark, data_dir))
+
+
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.month_bucket(_panel(spark, data_dir))
 

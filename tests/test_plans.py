@@ -22,18 +22,24 @@ def exchanges(text: str) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[[^\]]*\]\nArguments: (\w+)", text)
 
 
-def test_state_changes_and_scores_share_one_exchange(spark, small_dir):
+def test_state_changes_and_scores_share_one_exchange_after_dedup(spark, small_dir):
     df = sa.daily_zscores(sa.clean_panel(tables.state_daily(spark, small_dir)))
     text = plan(df)
-    assert exchanges(text) == ["hashpartitioning"]
+    assert exchanges(text) == ["hashpartitioning", "hashpartitioning"]
+    assert text.count("Window (") == 2
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_county_pipeline_shuffles_the_feed_once(spark, small_dir):
+def test_county_pipeline_reduces_before_it_shuffles(spark, small_dir):
     cur = feed_ops.current_rows(tables.county_daily(spark, small_dir))
     text = plan(ca.county_daily_zscores(cur))
-    assert exchanges(text) == ["hashpartitioning"]
-    assert "hashpartitioning(geo_id" in text
+    assert exchanges(text) == ["hashpartitioning", "hashpartitioning"]
+    tree = text.split("\n\n")[0].splitlines()
+    lowest_exchange = max(i for i, line in enumerate(tree) if "Exchange" in line)
+    below = tree[lowest_exchange + 1 :]
+    assert any("Aggregate" in line for line in below)
+    assert not any("Window" in line for line in below)
+    assert "partial_max" in text and "hashpartitioning(geo_id" in text
 
 
 def test_feed_filters_reach_the_scan(spark, small_dir):
@@ -66,7 +72,7 @@ def test_state_rollup_aggregates_before_the_state_window(spark, small_dir):
     cur = feed_ops.current_rows(tables.county_daily(spark, small_dir))
     text = plan(ca.state_rollup_from_counties(cur))
     assert "partial_sum" in text
-    assert exchanges(text).count("hashpartitioning") == 3
+    assert exchanges(text).count("hashpartitioning") == 4
 
 
 def test_no_python_in_the_flagship(spark, small_dir):
