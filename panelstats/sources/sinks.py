@@ -94,6 +94,24 @@ def upsert(
         merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.schema(updates.schema).parquet(path).select(*columns)
 
+    # The new rows feed both the list of touched partitions and the merge;
+    # keep them rather than computing them twice.
+    updates = updates.persist()
+    try:
+        return _merge_into(spark, updates, path, key, precedence, partition_col, columns)
+    finally:
+        updates.unpersist()
+
+
+def _merge_into(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    key: Sequence[str],
+    precedence: Sequence[Column | str] | None,
+    partition_col: str,
+    columns: Sequence[str],
+) -> DataFrame:
     stored = spark.read.schema(updates.schema).parquet(path)
     touched = updates.select(partition_col).distinct()
     # Partition pruning: the semi join on the partition column becomes a
