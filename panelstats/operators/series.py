@@ -64,6 +64,33 @@ def add_zscores(
     return df.withColumns({f"{c}{suffix}": zscore_expr(c, by) for c in cols})
 
 
+def add_trailing_zscore(
+    df: DataFrame,
+    c: str,
+    key: str | Sequence[str],
+    days: int = 28,
+    min_history: int = 7,
+    time: str = "date",
+    prefix: str = "rolling",
+) -> DataFrame:
+    """Score a column against the series' own values of the previous ``days`` days.
+
+    The frame is a range over calendar days that ends the day before, so a
+    day's score uses only earlier days and never changes when later days
+    arrive; gaps shorten it.  Mean, deviation and score are NULL when fewer
+    than ``min_history`` earlier values fall in the frame, and the score is
+    NULL when the deviation is 0.  Adds ``{prefix}_mean``, ``{prefix}_sd``
+    and ``{prefix}_zscore``.
+    """
+    past = Window.partitionBy(*_keys(key)).orderBy(F.unix_date(time)).rangeBetween(-days, -1)
+    enough = F.count(c).over(past) >= min_history
+    mean, sd = f"{prefix}_mean", f"{prefix}_sd"
+    stats = df.withColumns(
+        {mean: F.when(enough, F.avg(c).over(past)), sd: F.when(enough, F.stddev_samp(c).over(past))}
+    )
+    return stats.withColumn(f"{prefix}_zscore", safe_divide(F.col(c) - F.col(mean), F.col(sd)))
+
+
 def add_global_zscore(df: DataFrame, c: str, out: str) -> DataFrame:
     """Score a column against the mean and deviation of the whole table.
 

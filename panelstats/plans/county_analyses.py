@@ -27,10 +27,11 @@ from panelstats.functions.columns import (
     utc_date,
     week_start,
 )
-from panelstats.operators.feed import FEED_COLUMNS
+from panelstats.operators.feed import FEED_COLUMNS, is_usable
 from panelstats.operators.series import (
     add_deltas,
     add_previous,
+    add_trailing_zscore,
     add_zscores,
     extremes,
     outlier_rows,
@@ -608,6 +609,51 @@ def county_late_arrivals(feed: DataFrame, allowed_days: int = 2) -> DataFrame:
     )
 
 
+def county_reporting_lag(feed: DataFrame, recent_days: int = 28) -> DataFrame:
+    """Per county, how long its days take to arrive, and whether that is changing.
+
+    The lag of a county-day is the UTC date of its first usable delivery
+    minus the date; later revisions do not count.  Per county: the days
+    reported, the median, 90th percentile and largest lag, the median lag of
+    the county's last ``recent_days`` calendar days (up to its latest date)
+    and of the days before, and their difference (positive: the feed is
+    falling behind).  A county with a long lag is late; one whose days stop
+    arriving without a long lag is quiet.
+
+    Repeated deliveries collapse to the first arrival on every task before
+    the shuffle (a partial ``min``), so the per-county step sees at most one
+    row per calendar day; the county window and the aggregation share one
+    partitioning by county.  Percentiles are exact and interpolated.
+    """
+    first = F.min(F.struct("loaded_at", "state_name", "county"))
+    arrivals = (
+        feed.where(is_usable())
+        .groupBy(COUNTY, "date")
+        .agg(first.alias("_a"))
+        .select(
+            COUNTY,
+            "date",
+            F.col("_a.state_name").alias("state_name"),
+            F.datediff(utc_date("_a.loaded_at"), "date").alias("lag_days"),
+        )
+    )
+    latest = F.max("date").over(Window.partitionBy(COUNTY))
+    marked = arrivals.withColumn("_recent", F.col("date") > F.date_sub(latest, recent_days))
+    lag = F.col("lag_days")
+    stats = marked.groupBy(COUNTY).agg(
+        F.max_by("state_name", "date").alias("state_name"),
+        F.count(F.lit(1)).alias("days_reported"),
+        F.percentile(lag, 0.5).alias("median_lag_days"),
+        F.percentile(lag, 0.9).alias("p90_lag_days"),
+        F.max(lag).cast("long").alias("max_lag_days"),
+        F.percentile(F.when(F.col("_recent"), lag), 0.5).alias("recent_median_lag_days"),
+        F.percentile(F.when(~F.col("_recent"), lag), 0.5).alias("earlier_median_lag_days"),
+    )
+    return stats.withColumn(
+        "lag_trend_days", F.col("recent_median_lag_days") - F.col("earlier_median_lag_days")
+    )
+
+
 def county_revision_report(feed: DataFrame) -> DataFrame:
     """County-days delivered more than once with different values: first and last versions."""
     distinct_rows = feed.where(F.col(COUNTY).isNotNull()).select(*FEED_COLUMNS).distinct()
@@ -662,18 +708,8 @@ def county_rolling_zscores(current: DataFrame, days: int = 28, min_history: int
     0.  The window is a range over calendar days, so gaps shorten it.
     """
     changes = county_changes(current.select(COUNTY, "date", "confirmed_cases", "deaths"))
-    past = Window.partitionBy(COUNTY).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
-    enough = F.count("confirmed_cases_day").over(past) >= min_history
-    stats = changes.select(
-        COUNTY,
-        "date",
-        "confirmed_cases_day",
-        F.when(enough, F.avg("confirmed_cases_day").over(past)).alias("rolling_mean"),
-        F.when(enough, F.stddev_samp("confirmed_cases_day").over(past)).alias("rolling_sd"),
-    )
-    return stats.withColumn(
-        "rolling_zscore", safe_divide(F.col("confirmed_cases_day") - F.col("rolling_mean"), F.col("rolling_sd"))
-    )
+    scored = add_trailing_zscore(changes, "confirmed_cases_day", COUNTY, days, min_history)
+    return scored.select(COUNTY, "date", "confirmed_cases_day", "rolling_mean", "rolling_sd", "rolling_zscore")
 
 
 def learned_expected_changes(

@@ -301,6 +301,11 @@ def county_late_arrivals(spark: SparkSession, data_dir: str, allowed_days: int =
     return ca.county_late_arrivals(_feed(spark, data_dir), allowed_days)
 
 
+def county_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, the delay from date to first delivery and its recent trend."""
+    return ca.county_reporting_lag(_feed(spark, data_dir))
+
+
 def county_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.county_revision_report(_feed(spark, data_dir))
 

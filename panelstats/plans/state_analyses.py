@@ -34,6 +34,7 @@ from panelstats.operators.series import (
     add_deltas,
     add_global_zscore,
     add_min_max_scale,
+    add_trailing_zscore,
     add_zscores,
     clip_columns,
     extremes,
@@ -185,6 +186,17 @@ def monthly_deaths_per_capita(panel: DataFrame, population: DataFrame) -> DataFr
     )
 
 
+def rolling_zscores(panel: DataFrame, days: int = 28, min_history: int = 7) -> DataFrame:
+    """Case changes scored against the state's changes of the previous ``days`` days.
+
+    The state twin of the county score: a day's score uses only earlier days,
+    so an alert raised on a day stays as it was when later days arrive.
+    """
+    changes = add_deltas(panel.select(KEY, "date", *COUNTERS), COUNTERS, KEY)
+    scored = add_trailing_zscore(changes, "confirmed_cases_day", KEY, days, min_history)
+    return scored.select(KEY, "date", "confirmed_cases_day", "rolling_mean", "rolling_sd", "rolling_zscore")
+
+
 def weekly_new_counts(panel: DataFrame) -> DataFrame:
     """Per state and Monday-started week, clipped new cases and new deaths; 0 when all NULL."""
     clipped = clip_columns(add_deltas(panel, COUNTERS, KEY), DELTAS)

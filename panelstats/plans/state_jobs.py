@@ -181,6 +181,11 @@ def state_weekly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.weekly_new_counts(_panel(spark, data_dir))
 
 
+def state_rolling_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case changes scored against each state's previous 28 days."""
+    return sa.rolling_zscores(_panel(spark, data_dir))
+
+
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.month_bucket(_panel(spark, data_dir))
 

@@ -221,3 +221,27 @@ def test_learned_expectations_beat_a_flat_mean_on_held_out_days(spark):
     flagged = [i for i, r in enumerate(out) if r["is_unexpected"]]
     assert spike_day in flagged
     assert len(flagged) <= 3
+
+
+def test_reporting_lag_counts_first_arrivals_only(spark):
+    def d(day):
+        return D(2021, 3, day)
+
+    rows = [
+        row(7, d(1), 1, loaded=ts(d(2))),
+        row(7, d(2), 2, loaded=ts(d(4))),
+        row(7, d(2), 3, loaded=ts(d(10))),  # revision: its delay does not count
+        row(7, d(3), 4, loaded=ts(d(4))),
+        row(7, d(3), 4, loaded=ts(d(4))),  # exact repeat
+        row(7, d(8), 5, loaded=ts(d(12))),
+        row(7, d(9), 6, loaded=ts(d(14)), state="S2"),
+        row(7, d(10), 7, loaded=ts(d(9))),  # dated after its delivery: rejected
+        row(7, d(11), -1, loaded=ts(d(30))),  # placeholder: rejected
+    ]
+    out = ca.county_reporting_lag(spark.createDataFrame(rows, FEED_SCHEMA), recent_days=3).collect()
+    assert len(out) == 1
+    r = out[0].asDict()
+    assert (r["state_name"], r["days_reported"], r["max_lag_days"]) == ("S2", 5, 5)
+    assert r["median_lag_days"] == 2.0
+    assert math.isclose(r["p90_lag_days"], 4.6)
+    assert (r["recent_median_lag_days"], r["earlier_median_lag_days"], r["lag_trend_days"]) == (4.5, 1.0, 3.5)

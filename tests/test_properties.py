@@ -60,3 +60,31 @@ def test_results_ignore_input_order_and_partitioning(spark, rows):
     shuffled = spark.createDataFrame(list(reversed(rows)) + rows[:1], SCHEMA).repartition(5)
     b = sa.monthly_deaths_all_states(sa.clean_panel(shuffled)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+@SETTINGS
+@given(rows=panels(), days=st.integers(1, 20), min_history=st.integers(1, 4))
+def test_trailing_scores_use_only_earlier_days_in_the_frame(spark, rows, days, min_history):
+    out = sa.rolling_zscores(sa.clean_panel(spark.createDataFrame(rows, SCHEMA)), days, min_history).collect()
+    assert len(out) == len(rows)
+    for state in {r[0] for r in rows}:
+        got = sorted((r for r in out if r["state_name"] == state), key=lambda r: r["date"])
+        for r in got:
+            past = [
+                p["confirmed_cases_day"]
+                for p in got
+                if 1 <= (r["date"] - p["date"]).days <= days and p["confirmed_cases_day"] is not None
+            ]
+            if len(past) < min_history:
+                assert (r["rolling_mean"], r["rolling_sd"], r["rolling_zscore"]) == (None, None, None)
+                continue
+            assert abs(r["rolling_mean"] - statistics.fmean(past)) < 1e-6
+            sd = statistics.stdev(past) if len(past) > 1 else None
+            if sd is None:
+                assert r["rolling_sd"] is None
+            else:
+                assert abs(r["rolling_sd"] - sd) < 1e-6
+            if not sd or r["confirmed_cases_day"] is None:
+                assert r["rolling_zscore"] is None
+            else:
+                assert abs(r["rolling_zscore"] - (r["confirmed_cases_day"] - statistics.fmean(past)) / sd) < 1e-6
