@@ -79,14 +79,36 @@ def latest_delivery(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(feed: DataFrame) -> DataFrame:
+def fewer_splits_than_cores(table: DataFrame) -> bool:
+    """True when a table read arrives in fewer splits than the cluster has cores.
+
+    A split is at most one Parquet row group or
+    ``spark.sql.files.maxPartitionBytes``, so such an input is small by
+    construction.  Meant for a plain table read: counting its splits plans the
+    scan without running a job.  Streams never count as small.
+    """
+    if table.isStreaming:
+        return False
+    return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+
+
+def current_rows(feed: DataFrame, spread_by_county: bool = False) -> DataFrame:
     """The current value of every county and date.
 
-    The reduction aggregates on every task before it shuffles (a partial
-    ``max``), so repeated and revised deliveries collapse where they are read
-    and even a county, or a group of copies, holding a large share of the
-    feed never reaches one task whole; the shuffle then spreads rows by county
-    and date.  Later per-county windows shuffle the reduced rows, at most one
-    per county and calendar day.
+    By default the reduction aggregates on every task before it shuffles (a
+    partial ``max``), so repeated and revised deliveries collapse where they
+    are read and even a county, or a group of copies, holding a large share of
+    the feed never reaches one task whole; the shuffle then spreads rows by
+    county and date.  Later per-county windows shuffle the reduced rows, at
+    most one per county and calendar day.
+
+    ``spread_by_county`` is for a small feed read in fewer splits than there
+    are cores (see :func:`fewer_splits_than_cores`), where the pre-shuffle
+    step would run on a few tasks only: the usable rows are hash-partitioned
+    by county first, and the reduction and every later per-county window
+    reuse that one shuffle.
     """
-    return latest_delivery(accepted_rows(feed))
+    rows = accepted_rows(feed)
+    if spread_by_county:
+        rows = rows.repartition(KEY[0])
+    return latest_delivery(rows)

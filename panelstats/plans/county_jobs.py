@@ -36,7 +36,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_ops.current_rows(_feed(spark, data_dir))
+    feed = _feed(spark, data_dir)
+    return feed_ops.current_rows(feed, spread_by_county=feed_ops.fewer_splits_than_cores(feed))
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:

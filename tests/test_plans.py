@@ -42,6 +42,16 @@ def test_county_pipeline_reduces_before_it_shuffles(spark, small_dir):
     assert "partial_max" in text and "hashpartitioning(geo_id" in text
 
 
+def test_small_feed_shuffles_once_by_county(spark, small_dir):
+    feed = tables.county_daily(spark, small_dir)
+    assert feed_ops.fewer_splits_than_cores(feed) == (
+        feed.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    )
+    text = plan(ca.county_daily_zscores(feed_ops.current_rows(feed, spread_by_county=True)))
+    assert exchanges(text) == ["hashpartitioning"]
+    assert "hashpartitioning(geo_id#" in text and text.count("Window (") == 2
+
+
 def test_feed_filters_reach_the_scan(spark, small_dir):
     text = plan(feed_ops.current_rows(tables.county_daily(spark, small_dir)))
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", text).group(1)
