@@ -24,7 +24,14 @@ from panelstats.plans import county_analyses as ca
 from panelstats.plans import state_analyses as sa
 from panelstats.session import job_dir
 from panelstats.sources import tables
-from panelstats.sources.sinks import path_exists, read_or_empty, table_exists, upsert, write_table
+from panelstats.sources.sinks import (
+    cluster_for_write,
+    path_exists,
+    read_or_empty,
+    table_exists,
+    upsert,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -151,7 +158,7 @@ def merge_delivery_days(
         )
         rejected = feed_ops.rejected_rows(batch).withColumn("load_date", utc_date("loaded_at"))
         (
-            rejected.repartition("load_date")
+            cluster_for_write(rejected, "load_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_date")

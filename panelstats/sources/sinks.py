@@ -36,6 +36,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def cluster_for_write(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by ``cols`` ahead of a write partitioned by them.
+
+    The REBALANCE hint shuffles by ``cols`` like ``repartition`` would, but
+    adaptive execution then splits a partition value that is too large for
+    one task into several tasks (and files) and merges small ones, so a large
+    month or load day never lands on a single task.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -46,7 +57,7 @@ def write_table(
     spark = df.sparkSession
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = cluster_for_write(out, *partition_by)
     elif files_per_partition:
         out = out.coalesce(files_per_partition)
     writer = out.write.mode("overwrite")
@@ -91,7 +102,7 @@ def upsert(
     columns = updates.columns
     if not table_exists(spark, path):
         merged = _reduce(updates, key, precedence, columns)
-        merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        cluster_for_write(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.schema(updates.schema).parquet(path).select(*columns)
 
     # The new rows feed both the list of touched partitions and the merge;
@@ -126,7 +137,7 @@ def _merge_into(
     else:
         merged = _reduce(current.unionByName(updates.select(*columns)), key, precedence, columns)
     ensure_checkpoint_dir(spark)
-    merged = merged.repartition(partition_col).checkpoint(eager=True)
+    merged = cluster_for_write(merged, partition_col).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from panelstats.operators import feed as feed_ops
 from panelstats.plans import county_analyses as ca
 from panelstats.plans import state_analyses as sa
 from panelstats.plans import state_jobs
 from panelstats.sources import population, tables
+from panelstats.sources.sinks import cluster_for_write
 
 
 def plan(df) -> str:
@@ -88,3 +91,9 @@ def test_state_rollup_aggregates_before_the_state_window(spark, small_dir):
 def test_no_python_in_the_flagship(spark, small_dir):
     text = plan(state_jobs.sa.monthly_deaths(sa.clean_panel(tables.state_daily(spark, small_dir))))
     assert "Python" not in text
+
+
+def test_partitioned_writes_rebalance_rather_than_one_task_per_value(spark, small_dir):
+    feed = tables.county_daily(spark, small_dir).withColumn("month", F.date_format("date", "yyyy-MM"))
+    text = plan(cluster_for_write(feed, "month"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in text
