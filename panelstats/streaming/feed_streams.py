@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelstats.functions.columns import month_label, utc_date
+from panelstats.functions.columns import month_label, outside_band, utc_date
 from panelstats.operators import feed as feed_ops
 from panelstats.plans import county_analyses as ca
 from panelstats.plans.county_jobs import upsert_current
 from panelstats.session import ensure_checkpoint_dir, job_dir
 from panelstats.sources import tables
-from panelstats.sources.sinks import path_exists, table_exists, upsert
+from panelstats.sources.sinks import cluster_for_write, path_exists, table_exists, upsert
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -73,7 +73,7 @@ def _quarantine(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write a batch's rejected rows with reasons, replacing that batch's earlier attempt."""
     rejected = feed_ops.rejected_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
     (
-        rejected.coalesce(1)
+        cluster_for_write(rejected, "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -381,11 +381,9 @@ def stream_anomaly_alerts(
                 )
             ),
         )
-        from panelstats.functions.columns import outside_band
-
         alerts = long.where(outside_band("zscore", lo, hi)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
-            alerts.coalesce(1)
+            cluster_for_write(alerts, "batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
