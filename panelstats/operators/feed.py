@@ -84,8 +84,9 @@ def fewer_splits_than_cores(table: DataFrame) -> bool:
 
     A split is at most one Parquet row group or
     ``spark.sql.files.maxPartitionBytes``, so such an input is small by
-    construction.  Meant for a plain table read: counting its splits plans the
-    scan without running a job.  Streams never count as small.
+    construction.  Meant for a plain table read or a cached micro-batch of
+    one: counting its splits plans the scan without running a job.  Streams
+    never count as small.
     """
     if table.isStreaming:
         return False

@@ -114,7 +114,7 @@ def _with_batch(handle):
 def _merge_current(spark: SparkSession, batch: DataFrame, batch_id: int, layout: CountyStreamLayout) -> DataFrame:
     """Quarantine the batch's rejected rows and upsert its current rows; return those rows."""
     _quarantine(batch, batch_id, layout.quarantine)
-    changed = feed_ops.current_rows(batch)
+    changed = feed_ops.current_rows(batch, spread_by_county=feed_ops.fewer_splits_than_cores(batch))
     upsert_current(changed, layout.current)
     return changed
 
