@@ -103,13 +103,13 @@ def current_rows(feed: DataFrame, spread_by_county: bool = False) -> DataFrame:
     county and date.  Later per-county windows shuffle the reduced rows, at
     most one per county and calendar day.
 
-    ``spread_by_county`` is for a small feed read in fewer splits than there
-    are cores (see :func:`fewer_splits_than_cores`), where the pre-shuffle
-    step would run on a few tasks only: the usable rows are hash-partitioned
-    by county first, and the reduction and every later per-county window
-    reuse that one shuffle.
+    ``spread_by_county`` is for a feed read in fewer splits than there are
+    cores (see :func:`fewer_splits_than_cores`), where the pre-shuffle step
+    would run on a few tasks only: the usable rows are hash-partitioned by
+    county and date first and reduced on every core.  Hashing on the date
+    too spreads a county holding a large share of the feed over its days.
     """
     rows = accepted_rows(feed)
     if spread_by_county:
-        rows = rows.repartition(KEY[0])
+        rows = rows.repartition(*KEY)
     return latest_delivery(rows)
