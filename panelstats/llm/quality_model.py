@@ -24,6 +24,8 @@ from panelstats.llm.measures import measured
 #: Most documents that are read to fit the model, on each of the two sides.
 SAMPLE = 20_000
 RANGES = 16
+#: Score from which a document counts as good.
+GOOD = 0.7
 
 
 def features(texts: Sequence[bytes | None]) -> np.ndarray:
