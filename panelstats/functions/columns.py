@@ -82,17 +82,6 @@ def numeric_text_to_long(c: str | Column) -> Column:
     return col(c).try_cast("decimal(38,9)").try_cast("long")
 
 
-def strict_long(c: str | Column, what: str, context: Column | None = None) -> Column:
-    """Like :func:`numeric_text_to_long`, but fail the job on a missing or bad value."""
-    value = col(c)
-    message = F.concat(
-        F.lit(f"cannot convert {what} to an integer: "),
-        F.coalesce(value.cast("string"), F.lit("null")),
-        F.lit("") if context is None else F.concat(F.lit(" ("), context, F.lit(")")),
-    )
-    return F.coalesce(numeric_text_to_long(value), F.raise_error(message).cast("long"))
-
-
 def format_thousands(c: str | Column) -> Column:
     """Truncate toward zero and write with a comma every three digits: 1234.7 -> '1,234'."""
     whole = col(c).try_cast("long")

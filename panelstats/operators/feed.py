@@ -10,6 +10,8 @@ ties go to the larger case count, then the larger death count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from panelstats.functions.columns import utc_date
 KEY = ("geo_id", "date")
 FEED_COLUMNS = ("geo_id", "date", "state_name", "county", "confirmed_cases", "deaths", "loaded_at")
 CURRENT_COLUMNS = ("geo_id", "date", "state_name", "county", "confirmed_cases", "deaths", "loaded_at")
+LABELS = ("state_name", "county")
 
 # Reasons a delivered row cannot be used, in the order they are tested.
 REJECT_REASONS = ("missing_geo_id", "missing_cases", "negative_count", "future_date")
@@ -61,55 +64,27 @@ def accepted_rows(feed: DataFrame) -> DataFrame:
     return feed.where(is_usable()).select(*FEED_COLUMNS)
 
 
-def latest_delivery(rows: DataFrame) -> DataFrame:
+def latest_delivery(rows: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Reduce usable rows to one per county and date: the latest delivery wins.
 
     ``max`` over a struct compares field by field: ``loaded_at``, then cases,
     then deaths, then the labels, so the survivor never depends on arrival
-    order and exact repeats collapse.
-    """
-    best = F.max(F.struct("loaded_at", "confirmed_cases", "deaths", "state_name", "county"))
-    return rows.groupBy(*KEY).agg(best.alias("_c")).select(
-        *KEY,
-        F.col("_c.state_name").alias("state_name"),
-        F.col("_c.county").alias("county"),
-        F.col("_c.confirmed_cases").alias("confirmed_cases"),
-        F.col("_c.deaths").alias("deaths"),
-        F.col("_c.loaded_at").alias("loaded_at"),
-    )
-
-
-def fewer_splits_than_cores(table: DataFrame) -> bool:
-    """True when a table read arrives in fewer splits than the cluster has cores.
-
-    A split is at most one Parquet row group or
-    ``spark.sql.files.maxPartitionBytes``, so such an input is small by
-    construction.  Meant for a plain table read or a cached micro-batch of
-    one: counting its splits plans the scan without running a job.  Streams
-    never count as small.
+    order and exact repeats collapse.  The counts of the survivor do not depend
+    on the labels, which are long; leave out those that are not needed.
     """
-    if table.isStreaming:
-        return False
-    return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+    best = F.max(F.struct("loaded_at", "confirmed_cases", "deaths", *labels))
+    columns = [c for c in CURRENT_COLUMNS if c not in KEY and c not in set(LABELS) - set(labels)]
+    return rows.groupBy(*KEY).agg(best.alias("_c")).select(*KEY, *[F.col(f"_c.{c}").alias(c) for c in columns])
 
 
-def current_rows(feed: DataFrame, spread_by_county: bool = False) -> DataFrame:
+def current_rows(feed: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """The current value of every county and date.
 
-    By default the reduction aggregates on every task before it shuffles (a
-    partial ``max``), so repeated and revised deliveries collapse where they
-    are read and even a county, or a group of copies, holding a large share of
-    the feed never reaches one task whole; the shuffle then spreads rows by
-    county and date.  Later per-county windows shuffle the reduced rows, at
-    most one per county and calendar day.
-
-    ``spread_by_county`` is for a feed read in fewer splits than there are
-    cores (see :func:`fewer_splits_than_cores`), where the pre-shuffle step
-    would run on a few tasks only: the usable rows are hash-partitioned by
-    county and date first and reduced on every core.  Hashing on the date
-    too spreads a county holding a large share of the feed over its days.
+    The reduction aggregates on every task before it shuffles (a partial
+    ``max``), so repeated and revised deliveries collapse where they are read
+    and even a county, or a group of copies, holding a large share of the feed
+    never reaches one task whole; the shuffle then spreads rows by county and
+    date.  Later per-county windows shuffle the reduced rows, at most one per
+    county and calendar day.
     """
-    rows = accepted_rows(feed)
-    if spread_by_county:
-        rows = rows.repartition(*KEY)
-    return latest_delivery(rows)
+    return latest_delivery(accepted_rows(feed), labels)

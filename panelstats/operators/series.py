@@ -176,12 +176,6 @@ def extremes(
     )
 
 
-def group_max_all(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Maximum of every non-key column, each taken independently (dates included)."""
-    others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others])
-
-
 def sum_or_zero(c: str | Column) -> Column:
     """Sum of the non-NULL values; 0 when there are none (not NULL)."""
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")

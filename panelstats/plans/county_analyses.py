@@ -274,9 +274,7 @@ def county_monthly_new_counts(current: DataFrame) -> DataFrame:
 
 def county_peak_month(current: DataFrame) -> DataFrame:
     """Each county's month with the most clipped new cases (ties: earliest), its total and share."""
-    monthly = county_monthly_new_counts(current).join(
-        _latest_state(current).withColumnRenamed("state_name", "latest_state"), COUNTY
-    )
+    monthly = county_monthly_new_counts(current)
     # The negated month text orders earlier months first among equal totals.
     rank_key = F.struct(
         F.col("new_cases"),
@@ -286,7 +284,7 @@ def county_peak_month(current: DataFrame) -> DataFrame:
     per_county = monthly.groupBy(COUNTY).agg(
         F.max(rank_key).alias("_best"),
         F.sum("new_cases").alias("_total"),
-        F.first("latest_state").alias("state_name"),
+        F.max_by("state_name", "month").alias("state_name"),
     )
     return per_county.select(
         COUNTY,
@@ -297,6 +295,13 @@ def county_peak_month(current: DataFrame) -> DataFrame:
     )
 
 
+def _with_skipped_days(df: DataFrame, key: str) -> DataFrame:
+    """Repeat each reported row, dated ``_reported``, on the skipped days up to the next one."""
+    following = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
+    last = df.withColumn("_last", F.coalesce(F.date_sub(following, 1), F.col("date"))).withColumnRenamed("date", "_reported")
+    return last.withColumn("date", F.explode(F.sequence("_reported", "_last"))).drop("_last")
+
+
 def county_seven_day_average(current: DataFrame) -> DataFrame:
     """Every calendar day of each county's span with the trailing 7-day average of new cases.
 
@@ -304,14 +309,8 @@ def county_seven_day_average(current: DataFrame) -> DataFrame:
     change over seven days divided by 7, NULL when the earlier day lies before
     the county's first report.  Corrections are not clipped.
     """
-    spans = current.groupBy(COUNTY).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    days = spans.select(COUNTY, F.explode(F.sequence("_first", "_last")).alias("date"))
-    filled = days.join(current.select(COUNTY, "date", "confirmed_cases"), [COUNTY, "date"], "left")
     w = Window.partitionBy(COUNTY).orderBy("date")
-    carried = filled.withColumn(
-        "confirmed_cases",
-        F.last("confirmed_cases", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-    )
+    carried = _with_skipped_days(current.select(COUNTY, "date", "confirmed_cases"), COUNTY)
     avg = (F.col("confirmed_cases") - F.lag("confirmed_cases", 7).over(w)) / F.lit(7.0)
     return carried.select(COUNTY, "date", "confirmed_cases", avg.alias("new_cases_7d_avg"))
 
@@ -552,19 +551,14 @@ def state_county_reconciliation(state_panel: DataFrame, rollup: DataFrame) -> Da
 
 def county_reporting_coverage(current: DataFrame) -> DataFrame:
     """Per state and calendar day of its span: counties started, reporting, and their ratio."""
-    firsts = current.groupBy("state_name", COUNTY).agg(F.min("date").alias("date"))
-    started = firsts.groupBy("state_name", "date").agg(F.count(F.lit(1)).alias("_new"))
-    reporting = current.groupBy("state_name", "date").agg(F.count(F.lit(1)).alias("counties_reporting"))
-    spans = current.groupBy("state_name").agg(F.min("date").alias("_a"), F.max("date").alias("_b"))
-    days = spans.select("state_name", F.explode(F.sequence("_a", "_b")).alias("date"))
-    running = Window.partitionBy("state_name").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    joined = days.join(started, ["state_name", "date"], "left").join(reporting, ["state_name", "date"], "left")
-    out = joined.select(
-        "state_name",
-        "date",
-        F.sum(F.coalesce("_new", F.lit(0))).over(running).cast("long").alias("counties_started"),
-        F.coalesce("counties_reporting", F.lit(0)).cast("long").alias("counties_reporting"),
-    )
+    first = F.row_number().over(Window.partitionBy("state_name", COUNTY).orderBy("date")) == 1
+    per_day = current.select("state_name", "date", first.alias("_first")).groupBy("state_name", "date").agg(
+        F.count_if("_first").alias("_new"), F.count(F.lit(1)).alias("_reporting")
+    )
+    started = F.sum("_new").over(Window.partitionBy("state_name").orderBy("date"))
+    days = _with_skipped_days(per_day.withColumn("counties_started", started), "state_name")
+    reporting = F.when(F.col("date") == F.col("_reported"), F.col("_reporting")).otherwise(0)
+    out = days.select("state_name", "date", "counties_started", reporting.cast("long").alias("counties_reporting"))
     return out.withColumn("coverage", safe_divide("counties_reporting", "counties_started"))
 
 

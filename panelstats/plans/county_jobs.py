@@ -9,11 +9,11 @@ to rerun: a rerun on the same input leaves every table as it was.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import json
 import logging
 import os
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,6 @@ from panelstats.session import job_dir
 from panelstats.sources import tables
 from panelstats.sources.sinks import (
     cluster_for_write,
-    path_exists,
     read_or_empty,
     table_exists,
     upsert,
@@ -42,9 +41,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.county_daily(spark, data_dir)
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = _feed(spark, data_dir)
-    return feed_ops.current_rows(feed, spread_by_county=feed_ops.fewer_splits_than_cores(feed))
+def _current(spark: SparkSession, data_dir: str, labels: Sequence[str] = feed_ops.LABELS) -> DataFrame:
+    return feed_ops.current_rows(_feed(spark, data_dir), labels)
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +106,11 @@ def county_population_current(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- incremental merge by delivery day ----------------------------------------------------
 
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("load_date", T.DateType()), T.StructField("committed_at", T.TimestampType())]
+    [
+        T.StructField("load_date", T.DateType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
 )
 EPOCH = dt.date(1970, 1, 1)
 
@@ -117,35 +119,39 @@ def _micros(day: dt.date) -> int:
     return (day - EPOCH).days * 86_400_000_000
 
 
-def _delivery_days(feed: DataFrame) -> list[dt.date]:
-    """The distinct UTC delivery days, oldest first (bounded by the calendar)."""
-    rows = feed.select(utc_date("loaded_at").alias("d")).distinct().collect()
-    return sorted(r["d"] for r in rows if r["d"] is not None)
+def _delivery_days(feed: DataFrame) -> dict[dt.date, int]:
+    """Rows of every UTC delivery day, oldest first (bounded by the calendar)."""
+    rows = feed.groupBy(utc_date("loaded_at").alias("day")).count().where("day IS NOT NULL").orderBy("day").collect()
+    return {r["day"]: r["count"] for r in rows}
 
 
 def merge_delivery_days(
     spark: SparkSession,
     feed: DataFrame,
     out_dir: str,
-    days_per_commit: int = 128,
+    days_per_commit: int = 1,
     stop_after_commits: int | None = None,
 ) -> DataFrame:
     """Merge the feed into the current table one delivery day at a time, resumably.
 
     Batches are UTC delivery days in increasing order.  The commit log
-    (``commits``) records every merged day; a restarted run skips logged days
-    and resumes with the first unlogged one.  When many days are pending they
-    are merged ``days_per_commit`` at a time, each group in one upsert: the
-    merge keeps the latest delivery per key, so merging days together or one
-    by one gives the same table.  Rejected rows go to a quarantine partitioned
-    by delivery day, rewritten per batch, so a replayed batch never doubles
-    them.  ``stop_after_commits`` ends the run early, as a stop would.
+    (``commits``) records every merged day and how many rows it had; a restarted
+    run resumes with the first day that is not logged.  A day that has gained
+    rows since is merged again, so later deliveries of a logged day are never
+    missed; the merge keeps the latest delivery per key, so repeating a day
+    changes nothing else.  ``days_per_commit`` merges several days in one
+    upsert, which gives the same table and makes a first run over years of
+    days faster.  Rejected rows go to a quarantine partitioned by delivery day,
+    rewritten per batch, so a replayed batch never doubles them.
+    ``stop_after_commits`` ends the run early, as a stop would.
     """
     target = os.path.join(out_dir, "current")
     commits = os.path.join(out_dir, "commits")
     quarantine = os.path.join(out_dir, "quarantine")
-    done = {r["load_date"] for r in read_or_empty(spark, commits, COMMIT_SCHEMA).select("load_date").collect()}
-    pending = [d for d in _delivery_days(feed) if d not in done]
+    logged = read_or_empty(spark, commits, COMMIT_SCHEMA).groupBy("load_date").agg(F.max_by("rows", "committed_at").alias("rows"))
+    done = {r["load_date"]: r["rows"] for r in logged.collect()}
+    rows = _delivery_days(feed)
+    pending = [day for day, count in rows.items() if done.get(day) != count]
     made = 0
     for start in range(0, len(pending), days_per_commit):
         if stop_after_commits is not None and made >= stop_after_commits:
@@ -166,7 +172,7 @@ def merge_delivery_days(
         )
         upsert_current(feed_ops.current_rows(batch), target)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        spark.createDataFrame([(d, now) for d in days], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
+        spark.createDataFrame([(d, rows[d], now) for d in days], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
         made += 1
     if not table_exists(spark, target):
         return spark.createDataFrame([], _current_schema())
@@ -180,7 +186,9 @@ def _current_schema() -> T.StructType:
 
 def county_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current county table after merging every delivery day of the feed."""
-    return merge_delivery_days(spark, _feed(spark, data_dir), job_dir(spark, data_dir, "county_incremental_merge"))
+    out = job_dir(spark, data_dir, "county_incremental_merge")
+    # years of days are pending on a first run
+    return merge_delivery_days(spark, _feed(spark, data_dir), out, days_per_commit=128)
 
 
 # --- county reports ----------------------------------------------------------------------
@@ -240,7 +248,7 @@ def county_population_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_weekly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.county_weekly_new_cases(_current(spark, data_dir))
+    return ca.county_weekly_new_cases(_current(spark, data_dir, labels=()))
 
 
 def county_monthly_new_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +260,7 @@ def county_peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_seven_day_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.county_seven_day_average(_current(spark, data_dir))
+    return ca.county_seven_day_average(_current(spark, data_dir, labels=()))
 
 
 def outlier_median_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,17 +345,9 @@ RUN_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructFiel
 
 def _input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Identify an input by its files' names, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        it = fs.listFiles(hp, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return "-".join(map(str, row))
 
 
 def county_analysis_run(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> DataFrame:
@@ -370,10 +370,10 @@ def county_analysis_run(spark: SparkSession, data_dir: str, stop_after: int | No
         return os.path.join(markers, step)
 
     def finished(step: str) -> bool:
+        # a marker whose writing was stopped has no success file or no line
         path = marker(step)
-        if not path_exists(spark, path):
-            return False
-        return spark.read.text(path).first()[0] == fingerprint
+        line = spark.read.text(path).first() if table_exists(spark, path) else None
+        return line is not None and line[0] == fingerprint
 
     def finish(step: str) -> None:
         spark.createDataFrame([(fingerprint,)], "value string").coalesce(1).write.mode("overwrite").text(marker(step))

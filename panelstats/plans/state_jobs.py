@@ -65,28 +65,25 @@ def _save(spark: SparkSession, data_dir: str, job: str, df: DataFrame, name: str
 # --- panel check ----------------------------------------------------------------
 
 
-def panel_check_report(
-    spark: SparkSession, data_dir: str, expected_rows: int = EXPECTED_ROWS, expected_columns: int = EXPECTED_COLUMNS
-) -> DataFrame:
-    """Preview the panel and report its row and column counts against expectations."""
-    raw = tables.state_daily(spark, data_dir)
-    for row in raw.take(5):
-        log.info("state_daily preview: %s", row)
-    return expect_shape(raw, expected_rows, expected_columns)
-
-
 def state_panel_check(
     spark: SparkSession, data_dir: str, expected_rows: int = EXPECTED_ROWS, expected_columns: int = EXPECTED_COLUMNS
 ) -> DataFrame:
-    """Open the panel, preview it and check its shape before any analysis.
+    """Open the panel, show five rows of it and check its shape before any analysis.
 
-    The report is written first; the job then fails when a check does not pass.
+    The rows (``preview``) and the report are written first; the job then fails
+    when a check does not pass.
     """
-    report = _save(spark, data_dir, "state_panel_check", panel_check_report(spark, data_dir, expected_rows, expected_columns))
+    raw = tables.state_daily(spark, data_dir)
+    _save(spark, data_dir, "state_panel_check", sa.table_preview(raw, 5), "preview")
+    report = _save(spark, data_dir, "state_panel_check", expect_shape(raw, expected_rows, expected_columns))
+    _require_passed(report)
+    return report
+
+
+def _require_passed(report: DataFrame) -> None:
     rows = [r.asDict() for r in report.collect()]
     if not all(r["passed"] for r in rows):
         raise PanelCheckFailed(rows)
-    return report
 
 
 # --- daily changes ----------------------------------------------------------------
@@ -237,20 +234,15 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return sa.table_preview(tables.state_daily(spark, data_dir), n)
 
 
-# Daily changes per state written with a WITH clause; the default query text.
-DAILY_CHANGES_SQL = """
-WITH ordered AS (
-  SELECT state_name, date, confirmed_cases, deaths,
-         confirmed_cases - LAG(confirmed_cases) OVER (PARTITION BY state_name ORDER BY date) AS confirmed_cases_day,
-         deaths - LAG(deaths) OVER (PARTITION BY state_name ORDER BY date) AS deaths_day
-  FROM (SELECT DISTINCT * FROM state_daily)
-)
-SELECT date, state_name, confirmed_cases, deaths, confirmed_cases_day, deaths_day
-FROM ordered
+# Each state's totals on the last day it reported; the default query text.
+LATEST_TOTALS_SQL = """
+WITH last_day AS (SELECT state_name, max(date) AS date FROM state_daily GROUP BY state_name)
+SELECT DISTINCT state_name, date, confirmed_cases, deaths
+FROM state_daily JOIN last_day USING (state_name, date)
 """
 
 
-def sql_query(spark: SparkSession, data_dir: str, text: str = DAILY_CHANGES_SQL, args: dict | None = None) -> DataFrame:
+def sql_query(spark: SparkSession, data_dir: str, text: str = LATEST_TOTALS_SQL, args: dict | None = None) -> DataFrame:
     """Run caller-supplied Spark SQL over the state panel, registered as ``state_daily``."""
     return sa.sql_query(spark, text, {tables.STATE_DAILY: tables.state_daily(spark, data_dir)}, args)
 
@@ -329,15 +321,11 @@ def state_analysis_run(
 ) -> DataFrame:
     """Check the panel, then write every state report; one row per written report.
 
-    When the panel check fails nothing is written and no rows are returned.
+    When the panel check fails, the run fails and nothing is written.
     A rerun replaces the earlier output.
     """
-    check = [r.asDict() for r in panel_check_report(spark, data_dir, expected_rows, expected_columns).collect()]
-    if not all(r["passed"] for r in check):
-        log.error("state panel check failed, no report written: %s", check)
-        return spark.createDataFrame([], RUN_SCHEMA)
-
     raw = tables.state_daily(spark, data_dir)
+    _require_passed(expect_shape(raw, expected_rows, expected_columns))
     if state is None:
         state = sa.busiest_state(raw)
     panel = sa.clean_panel(raw)

@@ -64,10 +64,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if sc.getCheckpointDir():
         return
     configured = _conf(spark, CHECKPOINT_DIR_CONF)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return
-    shared_root(spark)
+    output = _conf(spark, OUTPUT_DIR_CONF)
+    if configured or output:
+        sc.setCheckpointDir(configured or os.path.join(output, "checkpoints"))
+    else:
+        shared_root(spark)
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:

@@ -12,11 +12,9 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.session import ensure_checkpoint_dir
-
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -67,11 +65,6 @@ def write_table(
     return spark.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Add rows to the Parquet table at ``path``, creating it if needed."""
-    df.write.mode("append").parquet(path)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -93,10 +86,11 @@ def upsert(
     same rows twice changes nothing, so a batch replayed after a failure is
     harmless.
 
-    The table is partitioned by ``partition_col``; only the partitions present
-    in ``updates`` are read and rewritten (dynamic partition overwrite).  The
-    merged rows are checkpointed to the shared checkpoint folder before the
-    overwrite, so the job never reads a partition it is replacing.
+    The table is partitioned by ``partition_col``, which has few values (months,
+    say); only the partitions present in ``updates`` are read and rewritten.
+    Their merged rows are first written to a pending folder beside the table,
+    so a stop while partitions are being replaced loses nothing: the next
+    upsert starts by replacing them again from there.
     """
     spark = updates.sparkSession
     columns = updates.columns
@@ -105,46 +99,49 @@ def upsert(
         cluster_for_write(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.schema(updates.schema).parquet(path).select(*columns)
 
+    pending = pending_path(path)
+    if table_exists(spark, pending):
+        _replace_partitions(spark.read.schema(updates.schema).parquet(pending), path, partition_col)
     # The new rows feed both the list of touched partitions and the merge;
     # keep them rather than computing them twice.
     updates = updates.persist()
     try:
-        return _merge_into(spark, updates, path, key, precedence, partition_col, columns)
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if touched:
+            stored = spark.read.schema(updates.schema).parquet(path).where(F.col(partition_col).isin(touched))
+            merged = _merged(stored.select(*columns), updates, key, precedence)
+            cluster_for_write(merged, partition_col).write.mode("overwrite").parquet(pending)
+            _replace_partitions(spark.read.schema(updates.schema).parquet(pending), path, partition_col)
+            fs, folder = _jvm_fs(spark, pending)
+            fs.delete(folder, True)  # written just now
     finally:
         updates.unpersist()
+    return spark.read.schema(updates.schema).parquet(path).select(*columns)
 
 
-def _merge_into(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    key: Sequence[str],
-    precedence: Sequence[Column | str] | None,
-    partition_col: str,
-    columns: Sequence[str],
-) -> DataFrame:
-    stored = spark.read.schema(updates.schema).parquet(path)
-    touched = updates.select(partition_col).distinct()
-    # Partition pruning: the semi join on the partition column becomes a
-    # dynamic partition filter on the stored table's scan.
-    current = stored.join(touched, partition_col, "left_semi").select(*columns)
-    if precedence is None:
-        keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
-        # Null-safe equality: a NULL key part (an unassigned county, say) is a key too.
-        same = [current[k].eqNullSafe(keys[f"_k_{k}"]) for k in key]
-        keep = current.join(keys, same, "left_anti")
-        merged = keep.unionByName(updates.select(*columns))
-    else:
-        merged = _reduce(current.unionByName(updates.select(*columns)), key, precedence, columns)
-    ensure_checkpoint_dir(spark)
-    merged = cluster_for_write(merged, partition_col).checkpoint(eager=True)
+def pending_path(path: str) -> str:
+    """Where an upsert keeps the partitions that it is about to replace."""
+    return f"{path.rstrip('/')}_pending"
+
+
+def _replace_partitions(merged: DataFrame, path: str, partition_col: str) -> None:
     (
-        merged.write.mode("overwrite")
+        cluster_for_write(merged, partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    return spark.read.schema(updates.schema).parquet(path).select(*columns)
+
+
+def _merged(stored: DataFrame, updates: DataFrame, key: Sequence[str], precedence: Sequence[Column | str] | None) -> DataFrame:
+    """Stored and new rows with one row per key."""
+    if precedence is not None:
+        return _reduce(stored.unionByName(updates), key, precedence, updates.columns)
+    keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+    # Null-safe equality: a NULL key part (an unassigned county, say) is a key too.
+    same = [stored[k].eqNullSafe(keys[f"_k_{k}"]) for k in key]
+    return stored.join(keys, same, "left_anti").unionByName(updates)
 
 
 def _reduce(
@@ -160,8 +157,3 @@ def _reduce(
     best = F.max(F.struct(*[o.alias(f"_p{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest]))
     return df.groupBy(*key).agg(best.alias("_best")).select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest])
 
-
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order`` (a window, for when the plan is already keyed)."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

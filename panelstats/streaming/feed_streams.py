@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from panelstats.plans import county_analyses as ca
 from panelstats.plans.county_jobs import upsert_current
 from panelstats.session import ensure_checkpoint_dir, job_dir
 from panelstats.sources import tables
-from panelstats.sources.sinks import cluster_for_write, path_exists, table_exists, upsert
+from panelstats.sources.sinks import cluster_for_write, path_exists, table_exists, upsert, write_table
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -114,13 +114,22 @@ def _with_batch(handle):
 def _merge_current(spark: SparkSession, batch: DataFrame, batch_id: int, layout: CountyStreamLayout) -> DataFrame:
     """Quarantine the batch's rejected rows and upsert its current rows; return those rows."""
     _quarantine(batch, batch_id, layout.quarantine)
-    changed = feed_ops.current_rows(batch, spread_by_county=feed_ops.fewer_splits_than_cores(batch))
+    changed = feed_ops.current_rows(batch)
     upsert_current(changed, layout.current)
     return changed
 
 
-def _current_table(spark: SparkSession, layout: CountyStreamLayout) -> DataFrame:
-    return spark.read.parquet(layout.current).select(*feed_ops.CURRENT_COLUMNS)
+def _current_table(spark: SparkSession, layout: CountyStreamLayout, months: list[str] | None = None) -> DataFrame:
+    """The current table, or only the months named, which are its partitions."""
+    table = spark.read.parquet(layout.current)
+    if months is not None:
+        table = table.where(F.col("month").cast("string").isin(months))
+    return table.select(*feed_ops.CURRENT_COLUMNS)
+
+
+def _months_of(days: DataFrame, day: str = "date") -> list[str]:
+    """The months of some days (bounded by the calendar)."""
+    return [r[0] for r in days.select(month_label(day)).distinct().collect()]
 
 
 # --- the current county table ---------------------------------------------------------------
@@ -211,7 +220,8 @@ def stream_county_monthly_high(
         months = changed.select(
             "geo_id", F.year("date").cast("long").alias("year"), F.month("date").cast("long").alias("month")
         ).distinct()
-        touched = _current_table(spark, layout).join(changed.select("geo_id").distinct(), "geo_id", "left_semi")
+        current = _current_table(spark, layout, _months_of(changed))
+        touched = current.join(changed.select("geo_id").distinct(), "geo_id", "left_semi")
         highs = (
             ca.county_monthly_high(touched)
             .join(months, ["geo_id", "year", "month"], "left_semi")
@@ -243,15 +253,25 @@ def stream_state_totals(
 
     A late county row changes its state's totals from its date on, so after
     each batch every touched state is rolled up again from the current table
-    and its totals from the earliest touched date on are upserted.
+    and its totals from the earliest touched date on are upserted.  A revision
+    may move a county to another state; the state it leaves is touched too.
+    Which states a batch touches is written down before its rows are merged,
+    so a replayed batch still knows where counties came from.
     """
     ensure_checkpoint_dir(spark)
     layout = CountyStreamLayout(out_dir)
     totals_path = layout.output("state_totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = _merge_current(spark, batch, batch_id, layout)
-        since = changed.groupBy("state_name").agg(F.min("date").alias("_since"))
+        states = os.path.join(layout.output("touched_states"), str(batch_id))
+        if not table_exists(spark, states):
+            rows = feed_ops.current_rows(batch).select(*feed_ops.KEY, "state_name")
+            if table_exists(spark, layout.current):
+                stored = _current_table(spark, layout, _months_of(rows)).select(*feed_ops.KEY, "state_name")
+                rows = rows.unionByName(stored.join(rows.select(*feed_ops.KEY), list(feed_ops.KEY), "left_semi"))
+            write_table(rows.groupBy("state_name").agg(F.min("date").alias("_since")), states)
+        since = spark.read.parquet(states)
+        _merge_current(spark, batch, batch_id, layout)
         touched = _current_table(spark, layout).join(since.select("state_name"), "state_name", "left_semi")
         totals = (
             ca.state_rollup_from_counties(touched)
@@ -281,55 +301,44 @@ def stream_delivery_counts(
     source: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
-    watermark: str | None = None,
 ) -> DataFrame:
     """Count deliveries per state and UTC delivery day as they stream in.
 
-    A streaming aggregate keeps a count per state, delivery day and county
-    (NULL for unassigned rows).  Without a ``watermark`` the counts are exact
-    whatever order files arrive in; with one (say ``"2 days"``) the state of a
-    day is dropped once the ``loaded_at`` watermark has passed it, bounding
-    the state at the price of ignoring files that arrive later still.  Each
-    batch's updated counts
-    are upserted, and the touched state-days are summarised again: total
-    deliveries, distinct counties and unassigned rows.  Invalid rows and
-    exact repeats count, since this measures the feed itself.
+    Each batch's counts per state, delivery day and county (NULL for unassigned
+    rows) are stored under its batch id, and the state-days it touched are
+    summarised again over all batches: total deliveries, distinct counties and
+    unassigned rows.  The stream itself keeps no state, files count in whatever
+    order and however late they arrive, and a replayed batch replaces its own
+    counts.  Invalid rows and exact repeats count, since this measures the feed
+    itself.
     """
     ensure_checkpoint_dir(spark)
     layout = CountyStreamLayout(out_dir)
     members_path = layout.output("county_deliveries")
     counts_path = layout.output("delivery_counts")
-    feed = _feed_stream(spark, source, max_files_per_trigger)
-    if watermark:
-        feed = feed.withWatermark("loaded_at", watermark)
-    per_county = feed.groupBy("state_name", F.window("loaded_at", "1 day").alias("w"), "geo_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_county = per_county.select("state_name", utc_date(F.col("w.start")).alias("load_day"), "geo_id", "n")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        counted = batch.withColumn("month", month_label("load_day"))
-        upsert(counted, members_path, ("state_name", "load_day", "geo_id"), None, "month")
-        days = batch.select("state_name", "load_day").distinct()
-        members = spark.read.parquet(members_path).join(days, ["state_name", "load_day"], "left_semi")
-        summary = members.groupBy("state_name", "load_day").agg(
+        rows = batch.select("state_name", utc_date("loaded_at").alias("load_day"), "geo_id")
+        counted = rows.groupBy("state_name", "load_day", "geo_id").agg(F.count(F.lit(1)).alias("n"))
+        counted = counted.withColumn("month", month_label("load_day")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (
+            cluster_for_write(counted, "month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch_id")
+            .parquet(members_path)
+        )
+        members = spark.read.parquet(members_path).where(F.col("month").cast("string").isin(_months_of(rows, "load_day")))
+        members = members.join(rows.select("state_name", "load_day").distinct(), ["state_name", "load_day"], "left_semi")
+        per_county = members.groupBy("state_name", "load_day", "geo_id").agg(F.sum("n").alias("n"))
+        summary = per_county.groupBy("state_name", "load_day").agg(
             F.sum("n").cast("long").alias("deliveries"),
             F.count("geo_id").cast("long").alias("counties"),
             F.coalesce(F.sum(F.when(F.col("geo_id").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("unassigned"),
         )
         upsert(summary.withColumn("month", month_label("load_day")), counts_path, ("state_name", "load_day"), None, "month")
 
-    query = (
-        per_county.writeStream.outputMode("update")
-        .foreachBatch(_with_batch(handle))
-        .option("checkpointLocation", layout.checkpoint)
-        .queryName("delivery_counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "delivery_counts")
     return spark.read.parquet(counts_path).select(*COUNT_COLUMNS)
 
 
@@ -343,6 +352,14 @@ def streaming_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERT_COLUMNS = ("geo_id", "state_name", "date", "measure", "value", "zscore", "batch_id")
 
 
+def _changed_and_next(touched: DataFrame, changed: DataFrame) -> DataFrame:
+    """The county-days whose change a batch affects: its own, and each one's next date."""
+    own = changed.select(*feed_ops.KEY, F.lit(True).alias("_own"))
+    marked = touched.select(*feed_ops.KEY).join(own, list(feed_ops.KEY), "left")
+    before = F.lag("_own").over(Window.partitionBy("geo_id").orderBy("date"))
+    return marked.withColumn("_before", before).where("_own OR _before").select(*feed_ops.KEY)
+
+
 def stream_anomaly_alerts(
     spark: SparkSession,
     source: str,
@@ -365,9 +382,8 @@ def stream_anomaly_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = _merge_current(spark, batch, batch_id, layout)
-        since = changed.groupBy("geo_id").agg(F.min("date").alias("_since"))
-        touched = _current_table(spark, layout).join(since.select("geo_id"), "geo_id", "left_semi")
-        scored = ca.county_scored(touched).join(since, "geo_id").where(F.col("date") >= F.col("_since"))
+        touched = _current_table(spark, layout).join(changed.select("geo_id").distinct(), "geo_id", "left_semi")
+        scored = ca.county_scored(touched).join(_changed_and_next(touched, changed), list(feed_ops.KEY), "left_semi")
         long = scored.select(
             "geo_id",
             "state_name",

@@ -70,11 +70,6 @@ def test_latest_delivery_wins(feed):
     assert cur[(1, D(2021, 3, 5))]["deaths"] == 1
 
 
-def test_both_reductions_agree(feed):
-    spread = feed_ops.current_rows(feed, spread_by_county=True).collect()
-    assert as_bag(spread) == as_bag(feed_ops.current_rows(feed).collect())
-
-
 def test_current_rows_ignore_arrival_order(spark):
     rows = odd_feed()
     a = feed_ops.current_rows(spark.createDataFrame(rows, FEED_SCHEMA))

@@ -45,20 +45,6 @@ def test_county_pipeline_reduces_before_it_shuffles(spark, small_dir):
     assert "partial_max" in text and "hashpartitioning(geo_id" in text
 
 
-def test_small_feed_is_spread_by_county_and_date_before_it_is_reduced(spark, small_dir):
-    feed = tables.county_daily(spark, small_dir)
-    assert feed_ops.fewer_splits_than_cores(feed) == (
-        feed.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    )
-    text = plan(ca.county_daily_zscores(feed_ops.current_rows(feed, spread_by_county=True)))
-    assert exchanges(text) == ["hashpartitioning", "hashpartitioning"]
-    tree = text.split("\n\n")[0].splitlines()
-    lowest_exchange = max(i for i, line in enumerate(tree) if "Exchange" in line)
-    assert not any("Aggregate" in line for line in tree[lowest_exchange + 1 :])
-    assert re.search(r"hashpartitioning\(geo_id#\d+L?, date#", text)
-    assert text.count("Window (") == 2
-
-
 def test_feed_filters_reach_the_scan(spark, small_dir):
     text = plan(feed_ops.current_rows(tables.county_daily(spark, small_dir)))
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", text).group(1)

@@ -25,7 +25,8 @@ def test_panel_check_fails_after_writing_its_report(spark, small_dir, fresh_outp
 
 
 def test_state_run_writes_nothing_when_the_check_fails(spark, small_dir, fresh_output):
-    assert state_jobs.state_analysis_run(spark, small_dir, expected_rows=1).count() == 0
+    with pytest.raises(state_jobs.PanelCheckFailed):
+        state_jobs.state_analysis_run(spark, small_dir, expected_rows=1)
     assert not os.path.exists(os.path.join(fresh_output, "panelstats"))
 
 

@@ -207,3 +207,33 @@ def test_unusable_payloads_yield_no_records(spark):
     assert [(r["state_name"], r["population"], r["population_raw"]) for r in recs] == [("Z", 1000, "1000.0")]
     dim = latest_population_dimension(payloads).collect()
     assert [(r["state_name"], r["population"]) for r in dim] == [("Z", 1000)]
+
+
+A_DAYS = [D(2020, 12, 31), D(2021, 1, 1), D(2021, 1, 2), D(2021, 1, 5)]
+
+
+def rows_of_a(frame) -> list[tuple]:
+    return [tuple(r) for r in frame.where("state_name = 'A'").orderBy("date").collect()]
+
+
+def test_changes_and_scores_of_one_state(panel):
+    """A's case changes 10, -5, 25 have mean 10 and deviation 15; deaths 2, -1, 5 have 2 and 3."""
+    scored = [(None, None, None, None), (10, 2, 0.0, 0.0), (-5, -1, -1.0, -1.0), (25, 5, 1.0, 1.0)]
+    assert rows_of_a(sa.daily_zscores(panel)) == [(d, "A", *s) for d, s in zip(A_DAYS, scored)]
+    filled = [(0, 0, 0.0, 0.0), *scored[1:]]
+    assert rows_of_a(sa.fill_nulls(panel)) == [(d, "A", *s) for d, s in zip(A_DAYS, filled)]
+    counters = [(10, 0), (20, 2), (15, 1), (40, 6)]
+    assert rows_of_a(sa.entity_daily_zscore(panel)) == [(d, "A", *c, *s[:3]) for d, c, s in zip(A_DAYS, counters, scored)]
+
+
+def test_outliers_timeline_and_extremes_of_one_state(panel):
+    series = sa.clean_series(panel.where("state_name = 'A'"))
+    found = sorted(tuple(r) for r in sa.zscore_outliers(series, -0.5, 1.0).collect())
+    assert found == [("A", A_DAYS[2], "confirmed_cases", 0, -1.0), ("A", A_DAYS[2], "deaths", 0, -1.0)]
+    flags = [(r.is_case_anomaly, r.is_death_anomaly) for r in sa.anomaly_timeline(series, -0.5, 1.0).orderBy("date").collect()]
+    assert flags == [(False, False), (False, False), (True, True), (False, False)]
+    ranked = {(r.measure, r.direction, r["rank"]): (r.date, r.value, r.zscore) for r in sa.extreme_days(series, 2).collect()}
+    assert len(ranked) == 8
+    assert ranked["confirmed_cases", "high", 1] == (A_DAYS[3], 25, 1.0)
+    assert ranked["deaths", "low", 1] == (A_DAYS[2], 0, -1.0)
+    assert ranked["deaths", "low", 2] == (A_DAYS[1], 2, 0.0)

@@ -160,3 +160,21 @@ def test_state_panel_stream_keeps_one_row_per_state_and_date(spark, scratch_dir,
     assert as_bag(got.collect()) == as_bag(want.select(*fs.PANEL_COLUMNS).collect())
     again = fs.ingest_state_panel_stream(spark, src, out)
     assert again.count() == want.count()
+
+
+def test_a_revision_does_not_repeat_later_alerts(spark, landing, scratch_dir):
+    days = [D(2021, 5, 1) + dt.timedelta(days=i) for i in range(30)]
+    cases = [10 * i for i in range(30)]
+    cases[20:] = [c + 5000 for c in cases[20:]]
+    land(landing, 0, [delivery(1, d, c) for d, c in zip(days, cases)])
+    land(landing, 1, [delivery(1, days[2], 21, lag_days=40)])
+    found = fs.stream_anomaly_alerts(spark, landing, os.path.join(scratch_dir, "out"), max_files_per_trigger=1).collect()
+    assert [(r.date, r.measure, r.batch_id) for r in found] == [(days[20], "confirmed_cases", 0)]
+
+
+def test_totals_follow_a_county_to_another_state(spark, landing, scratch_dir):
+    day = D(2021, 5, 1)
+    land(landing, 0, [delivery(1, day, 10), delivery(2, day, 5)])
+    land(landing, 1, [delivery(1, day, 10, lag_days=3, state="S2")])
+    found = fs.stream_state_totals(spark, landing, os.path.join(scratch_dir, "out"), max_files_per_trigger=1)
+    assert {r.state_name: r.confirmed_cases for r in found.collect()} == {"S1": 5, "S2": 10}
