@@ -23,8 +23,8 @@ BRANCHES = 8
 #: Sample vectors up to which a node is a leaf.
 LEAF = 100
 RECALL = 0.97
-#: Rows of a leaf, or queries to it, that one task takes at once.
-LEAF_ROWS, LEAF_QUERIES = 5_000, 2_000
+#: Rows of neighbouring leaves that are searched together, and queries that search them at once.
+GROUP_ROWS, GROUP_QUERIES = 5_000, 2_000
 
 
 class KMeansTree:
@@ -145,38 +145,52 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = _matrix(batch["vector"], width)
-            yield pa.RecordBatch.from_arrays([pa.array(tree.leaves_of(own).astype(np.int32)), batch["id"], batch["vector"]], names=["leaf", "id", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(tree.leaves_of(_matrix(batch["vector"], width)).astype(np.int32)), batch["id"], batch["vector"]], names=["leaf", "id", "vector"])
+
+    members = usable.select("id", "vector").mapInArrow(filed, "leaf int, id bigint, vector array<double>")
+    # at most as many rows as the tree has leaves
+    sizes = members.groupBy("leaf").count().toArrow()
+    group_of = grouped_leaves(np.array(sizes["leaf"]), np.array(sizes["count"]), len(tree.centres))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.best_first(q, visits) for q in _matrix(batch["vector"], width)]
-            take = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, int), *leaves]).astype(np.int32)), batch["id"].take(pa.array(take)), batch["vector"].take(pa.array(take))], names=["leaf", "id", "vector"])
-
-    schema = "leaf int, id bigint, vector array<double>"
-    members = usable.select("id", "vector").mapInArrow(filed, schema)
-    queries = usable.where("asks").select("id", "vector").mapInArrow(asked, schema)
-    # a leaf may hold any share of the rows: it is searched in a grid of parts; there are few leaves
-    parts = members.groupBy("leaf").agg(F.ceil(F.count("*") / LEAF_ROWS).cast("int").alias("n_rows"))
-    parts = parts.join(queries.groupBy("leaf").agg(F.ceil(F.count("*") / LEAF_QUERIES).cast("int").alias("n_queries")), "leaf")
+            rows, groups, opened = [], [], []
+            for i, query in enumerate(_matrix(batch["vector"], width)):
+                leaves = np.array(tree.best_first(query, visits), np.int32)
+                for group in np.unique(group_of[leaves]):
+                    rows.append(i)
+                    groups.append(group)
+                    opened.append(leaves[group_of[leaves] == group])
+            take = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int32()), batch["id"].take(take), batch["vector"].take(take), pa.array(opened, pa.list_(pa.int32()))], names=["group", "id", "vector", "leaves"])
+
+    queries = usable.where("asks").select("id", "vector").mapInArrow(asked, "group int, id bigint, vector array<double>, leaves array<int>")
+    numbers_of_groups = F.element_at(F.lit(group_of.tolist()), F.col("leaf") + 1)
+    members = members.select(numbers_of_groups.alias("group"), "id", "vector", F.array("leaf").alias("leaves"))
+    # one leaf may hold any share of the rows, so a group is searched in a grid of parts
+    parts = members.groupBy("group").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("n_rows"))
+    parts = parts.join(queries.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).cast("int").alias("n_queries")), "group")
     parts = vectors.sparkSession.createDataFrame(parts.toArrow())
     members, queries = (_dealt(side, parts, own, other) for side, own, other in ((members, "n_rows", "n_queries"), (queries, "n_queries", "n_rows")))
 
     def searched(query: pa.Table, member: pa.Table) -> pa.Table:
-        ids, own = member["id"].to_numpy(), _matrix(member["vector"].combine_chunks(), width) if len(member) else np.empty((0, width))
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for asking, q in zip(query["id"].to_pylist(), _matrix(query["vector"].combine_chunks(), width) if len(query) else (), strict=True):
-            score = products(own, q)
-            other = np.flatnonzero(ids != asking)
-            if len(other) > neighbours:
-                least = np.partition(score[other], -neighbours)[-neighbours]
-                other = other[score[other] >= least]
-            best = other[np.lexsort((ids[other], -score[other]))[:neighbours]]
-            out.append((np.full(len(best), asking), ids[best], score[best]))
+        if len(query) and len(member):
+            ids, own = member["id"].to_numpy(), _matrix(member["vector"].combine_chunks(), width)
+            leaf = np.array(member["leaves"].combine_chunks().flatten())
+            for asking, q, leaves in zip(query["id"].to_pylist(), _matrix(query["vector"].combine_chunks(), width), query["leaves"].to_pylist(), strict=True):
+                opened = np.zeros(len(group_of), bool)
+                opened[leaves] = True
+                other = np.flatnonzero(opened[leaf] & (ids != asking))
+                score = products(own[other], q)
+                if len(other) > neighbours:
+                    near = score >= np.partition(score, -neighbours)[-neighbours]
+                    other, score = other[near], score[near]
+                best = np.lexsort((ids[other], -score))[:neighbours]
+                out.append((np.full(len(best), asking), ids[other[best]], score[best]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
-    found = queries.groupBy("leaf", "own_part", "other_part").cogroup(members.groupBy("leaf", "other_part", "own_part")).applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
+    found = queries.groupBy("group", "own_part", "other_part").cogroup(members.groupBy("group", "other_part", "own_part")).applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
@@ -185,7 +199,14 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.asarray(vectors.flatten(), np.float64).reshape(-1, width)
 
 
+def grouped_leaves(leaves: np.ndarray, sizes: np.ndarray, nodes: int) -> np.ndarray:
+    """A group for every node: leaves next to each other, up to about ``GROUP_ROWS`` rows."""
+    counts = np.zeros(nodes, np.int64)
+    counts[leaves] = sizes
+    return ((np.cumsum(counts) - counts) // GROUP_ROWS).astype(np.int32)
+
+
 def _dealt(side: DataFrame, parts: DataFrame, own: str, other: str) -> DataFrame:
-    """Rows in their own part of a leaf, once for each part of the other side."""
-    joined = side.join(F.broadcast(parts), "leaf")
-    return joined.select("leaf", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias("own_part"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other_part"), "id", "vector")
+    """Rows in their own part of a group, once for each part of the other side."""
+    joined = side.join(F.broadcast(parts), "group")
+    return joined.select("group", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias("own_part"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other_part"), "id", "vector", "leaves")
