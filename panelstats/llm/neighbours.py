@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelstats.session import ensure_checkpoint_dir
+
 #: Most vectors that the tree is fitted to.
 SAMPLE = 40_000
 BRANCHES = 8
@@ -63,16 +65,19 @@ class KMeansTree:
             open_nodes += [(low + i, own[nearest == i]) for i in range(high - low)]
         return at
 
-    def best_first(self, query: np.ndarray, visits: int) -> list[int]:
-        """Up to ``visits`` leaves in the order in which a search opens them."""
+    def best_first(self, nearness: list[float], visits: int) -> list[int]:
+        """Up to ``visits`` leaves in the order in which a search opens them.
+
+        ``nearness`` is the query's inner product with every centre.
+        """
         queue, found = [(0.0, 0)], []
         while queue and len(found) < visits:
             _, node = heappop(queue)
             low, high = self.children[node]
             if low == high:
                 found.append(node)
-            for child, product in enumerate(self.centres[low:high] @ query, low):
-                heappush(queue, (-product, child))
+            for child in range(low, high):
+                heappush(queue, (-nearness[child], child))
         return found
 
 
@@ -102,7 +107,7 @@ def calibrated_visits(tree: KMeansTree, vectors: np.ndarray, neighbours: int, re
     needed = []
     for i in chosen:
         rank = np.full(len(tree.centres), count)
-        opened = tree.best_first(vectors[i], count)
+        opened = tree.best_first((tree.centres @ vectors[i]).tolist(), count)
         rank[opened] = np.arange(len(opened))
         score = products(vectors, vectors[i])
         score[i] = -np.inf
@@ -126,6 +131,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
     all are returned.  Rows with a NULL id take no part; rows with the same id as a
     query are not its neighbours.  An empty table gives an empty result.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     numbers = F.col(vector_col).cast("array<double>")
     bad = F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.select(F.col(id_col).cast("bigint").alias("id"), numbers.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"), (~bad & F.exists(numbers, lambda x: x != 0)).alias("usable"))
@@ -156,7 +162,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
         for batch in batches:
             rows, groups, opened = [], [], []
             for i, query in enumerate(_matrix(batch["vector"], width)):
-                leaves = np.array(tree.best_first(query, visits), np.int32)
+                leaves = np.array(tree.best_first((tree.centres @ query).tolist(), visits), np.int32)
                 for group in np.unique(group_of[leaves]):
                     rows.append(i)
                     groups.append(group)
@@ -164,7 +170,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
             take = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int32()), batch["id"].take(take), batch["vector"].take(take), pa.array(opened, pa.list_(pa.int32()))], names=["group", "id", "vector", "leaves"])
 
-    queries = usable.where("asks").select("id", "vector").mapInArrow(asked, "group int, id bigint, vector array<double>, leaves array<int>")
+    queries = usable.where("asks").select("id", "vector").mapInArrow(asked, "group int, id bigint, vector array<double>, leaves array<int>").checkpoint()
     numbers_of_groups = F.element_at(F.lit(group_of.tolist()), F.col("leaf") + 1)
     members = members.select(numbers_of_groups.alias("group"), "id", "vector", F.array("leaf").alias("leaves"))
     # one leaf may hold any share of the rows, so a group is searched in a grid of parts
@@ -178,14 +184,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
         if len(query) and len(member):
             ids, own = member["id"].to_numpy(), _matrix(member["vector"].combine_chunks(), width)
             leaf = np.array(member["leaves"].combine_chunks().flatten())
-            for asking, q, leaves in zip(query["id"].to_pylist(), _matrix(query["vector"].combine_chunks(), width), query["leaves"].to_pylist(), strict=True):
+            asked_of = _matrix(query["vector"].combine_chunks(), width)
+            # rounding of a matrix product stays far below this; what is that near is summed exactly
+            slack = 1e-12 * np.linalg.norm(asked_of, axis=1) * np.linalg.norm(own, axis=1).max()
+            for i, (asking, leaves) in enumerate(zip(query["id"].to_pylist(), query["leaves"].to_pylist(), strict=True)):
+                if i % 256 == 0:
+                    rough = asked_of[i : i + 256] @ own.T
                 opened = np.zeros(len(group_of), bool)
                 opened[leaves] = True
                 other = np.flatnonzero(opened[leaf] & (ids != asking))
-                score = products(own[other], q)
                 if len(other) > neighbours:
-                    near = score >= np.partition(score, -neighbours)[-neighbours]
-                    other, score = other[near], score[near]
+                    score = rough[i % 256, other]
+                    other = other[score >= np.partition(score, -neighbours)[-neighbours] - slack[i]]
+                score = products(own[other], asked_of[i])
                 best = np.lexsort((ids[other], -score))[:neighbours]
                 out.append((np.full(len(best), asking), ids[other[best]], score[best]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
