@@ -12,11 +12,12 @@ def star_forest(edges: DataFrame) -> DataFrame:
     Alternates two rewirings until nothing changes: each node's larger
     neighbours move to its smallest one, then its smaller neighbours do.  Nodes
     with very many edges only take part in aggregates and joins, never in one
-    group in memory.  Every round is written to the checkpoint folder, so a lost
-    executor repeats one round at most.  Returns (node, component) without the
-    smallest nodes themselves; no edges give no rows.
+    group in memory.  The edges and every round are written to the checkpoint
+    folder, so edges are found once and a lost executor repeats one round at most.
+    Returns (node, component) without the smallest nodes themselves; no edges
+    give no rows.
     """
-    edges = _larger_first(edges)
+    edges = _larger_first(edges).checkpoint()
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
