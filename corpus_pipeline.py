@@ -20,9 +20,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out near duplicates but for the one with the smallest id."""
+    """Leave out near duplicates but for the one with the smallest id.
+
+    Rows that repeat an id and its text stay once; otherwise the next stage would
+    take them for repeated passages and cut them all.
+    """
     dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _rows_once(docs).join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
+def _rows_once(docs: DataFrame) -> DataFrame:
+    """Documents without repeated rows; only rows whose id repeats are compared."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("__repeated"))
+    if repeated.isEmpty():
+        return docs
+    same = F.col("doc_id").eqNullSafe(F.col("__repeated"))
+    return docs.join(repeated, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
