@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -55,7 +56,11 @@ def files():
 def land(folder: str, index: int, rows) -> None:
     cols = list(zip(*rows))
     table = pa.table([pa.array(c, type=f.type) for c, f in zip(cols, ARROW_FEED)], schema=ARROW_FEED)
-    pq.write_table(table, os.path.join(folder, f"delivery-{index:03d}.parquet"))
+    path = os.path.join(folder, f"delivery-{index:03d}.parquet")
+    pq.write_table(table, path)
+    # streams take files by age; files written within one clock tick would have none
+    written = time.time() - 1000 + index
+    os.utime(path, (written, written))
 
 
 @pytest.fixture
