@@ -26,6 +26,15 @@ from panelstats.llm.exchange import replaced, with_columns
 VOCABULARY = "word_bpe_49k.json"
 #: Encoded stretches that a task keeps for reuse.
 KEPT_STRETCHES = 500_000
+#: Letters and digits that Unicode gained after version 16; the vocabulary's
+#: tokenizer takes them for signs, though ``regex`` may know them.
+NEWER_CHARACTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF
+A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EEE 11B0A
+11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2
+1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-3FC3F
+"""
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -60,7 +69,9 @@ class Encoder(dict):
         added = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.added = {s: struct.pack("<I", i) for s, i in added.items()}
         self.at_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.pieces = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.pattern = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        ranges = (r.split("-") for r in NEWER_CHARACTERS.split())
+        self.newer = regex.compile("[" + "".join(f"{chr(int(r[0], 16))}-{chr(int(r[-1], 16))}" for r in ranges) + "]")
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -76,6 +87,13 @@ class Encoder(dict):
         """The vocabulary's strings for the ids, with a space between them."""
         return " ".join(map(self.strings.__getitem__, memoryview(packed).cast("I")))
 
+    def pieces(self, stretch: str) -> list[str]:
+        """Words, digits and runs of signs."""
+        if stretch.isascii():
+            return self.pattern.findall(stretch)
+        known = self.newer.sub("\uffff", stretch)
+        return [stretch[m.start() : m.end()] for m in self.pattern.finditer(known)]
+
     def __missing__(self, stretch: str) -> bytes:
         pieces = self.pieces(stretch)
         if pieces == [stretch]:

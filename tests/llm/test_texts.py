@@ -16,7 +16,7 @@ from panelstats.llm.token_spans import SpanEncoder, read_ranks
 
 from .conftest import WORD, by_id, prose
 
-ODD = ["It's DON'T we'll 12½² Ⅷ", "ΑΣ Σ İstanbul ǅ ß ẞ", "<|endoftext|>x<|startoftext|> <|ENDOFTEXT|>", "é ͅ \x1c \x85 \xa0 日本語 😀 _a_b", "a" * 3000]
+ODD = ["It's DON'T we'll 12½² Ⅷ", "ΑΣ Σ İstanbul ǅ ß ẞ", "<|endoftext|>x<|startoftext|> <|ENDOFTEXT|>", "é ͅ \x1c \x85 \xa0 日本語 😀 _a_b", "a" * 3000, ":\U0003d000a \u0558b"]
 
 
 @pytest.fixture(scope="module")
