@@ -17,7 +17,7 @@ Semantics kept on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.columns import (
@@ -206,6 +206,41 @@ def weekly_new_counts(panel: DataFrame) -> DataFrame:
     )
 
 
+def case_death_lag(panel: DataFrame, longest: int = 42) -> DataFrame:
+    """How closely each state's deaths follow its cases, at every lag up to ``longest`` days.
+
+    A pair is a day's clipped case change and the clipped death change exactly
+    ``lag_days`` calendar days later.  The correlation is NULL with fewer than two
+    pairs or when either side is constant.  ``is_best`` marks the lag with the
+    largest correlation (ties: the smallest lag).
+
+    Each day looks up the deaths of the following days in one window per state;
+    from there on only sums per state and lag are shuffled.  The sums are exact
+    whole numbers, so long series and large states lose no digits.
+    """
+    changes = clip_columns(add_deltas(panel.select(KEY, "date", *COUNTERS), COUNTERS, KEY), DELTAS)
+    ahead = Window.partitionBy(KEY).orderBy(F.unix_date("date")).rangeBetween(0, longest)
+    # NULL changes are kept out of the list; each later day appears once
+    known = F.when(F.col("deaths_day").isNotNull(), F.struct(F.unix_date("date"), "deaths_day"))
+    later = changes.withColumn("_deaths", F.map_from_entries(F.collect_list(known).over(ahead)))
+    lags = F.sequence(F.lit(0), F.lit(longest))
+    paired = F.transform(lags, lambda lag: F.struct(lag.alias("lag_days"), F.try_element_at("_deaths", F.unix_date("date") + lag).alias("y")))
+    rows = later.select(KEY, F.col("confirmed_cases_day").alias("x"), F.inline(paired))
+    x, y = (F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.col(c)).cast("decimal(12,0)") for c in "xy")
+    sums = rows.groupBy(KEY, "lag_days").agg(
+        F.count(x).alias("pairs"), *[F.sum(v).alias(n) for n, v in {"sx": x, "sy": y, "sxx": x * x, "syy": y * y, "sxy": x * y}.items()]
+    )
+
+    def spread(a: str, b: str, ab: str) -> Column:
+        return (F.col("pairs") * F.col(ab).cast("decimal(38,0)") - F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")).cast("double")
+
+    correlation = safe_divide(spread("sx", "sy", "sxy"), F.sqrt(spread("sx", "sx", "sxx")) * F.sqrt(spread("sy", "sy", "syy")))
+    found = sums.withColumn("correlation", correlation)
+    # equal but for the rounding of the last digits
+    best = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc_nulls_last(F.round("correlation", 12)), "lag_days")) == 1
+    return found.select(KEY, "lag_days", "pairs", "correlation", (best & F.col("correlation").isNotNull()).alias("is_best"))
+
+
 def month_bucket(panel: DataFrame) -> DataFrame:
     """Calendar year, month, month start and ``yyyy-MM`` label of every row."""
     return panel.select(

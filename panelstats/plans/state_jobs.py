@@ -307,6 +307,11 @@ def peak_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.peak_per_capita(_panel(spark, data_dir), _dimension(spark, data_dir))
 
 
+def state_case_death_lag(spark: SparkSession, data_dir: str, longest: int = 42) -> DataFrame:
+    """By how many days each state's deaths trail its cases, and how closely."""
+    return sa.case_death_lag(_panel(spark, data_dir), longest)
+
+
 # --- the whole state analysis ---------------------------------------------------------
 
 RUN_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])

@@ -10,7 +10,7 @@ partitions, not the whole table.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +50,19 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     files_per_partition: int | None = None,
+    sorted_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return it read back."""
+    """Replace the Parquet table at ``path`` with ``df`` and return it read back.
+
+    With ``sorted_by``, each file holds a range of those columns within its
+    partition, so a reader that asks for some of their values skips most files.
+    """
     spark = df.sparkSession
     out = df
-    if partition_by:
+    if sorted_by:
+        order = [*partition_by, *sorted_by]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif partition_by:
         out = cluster_for_write(out, *partition_by)
     elif files_per_partition:
         out = out.coalesce(files_per_partition)
@@ -71,6 +79,18 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def in_partitions(partition_col: str, values: Sequence) -> Column:
+    """Whether a row lies in one of the partitions with these values.
+
+    A missing value is a partition too.  An empty text shares it, since a path
+    cannot tell the two apart.
+    """
+    c = F.col(partition_col)
+    named = [v for v in values if v is not None and v != ""]
+    found = c.isin(named) if named else F.lit(False)
+    return found if len(named) == len(values) else F.coalesce(found, F.lit(False)) | c.isNull()
+
+
 def upsert(
     updates: DataFrame,
     path: str,
@@ -82,21 +102,38 @@ def upsert(
 
     For each key the row with the highest ``precedence`` (compared as a tuple)
     survives, whether it was already stored or is new.  With ``precedence``
-    None, new rows simply replace stored rows of the same key.  Merging the
+    None, the new rows of a key replace all its stored rows.  Merging the
     same rows twice changes nothing, so a batch replayed after a failure is
     harmless.
+    """
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        if precedence is not None:
+            return _reduce(new if stored is None else stored.unionByName(new), key, precedence, new.columns)
+        return new if stored is None else _without_keys(stored, new, key).unionByName(new)
+
+    return merge_partitions(updates, path, partition_col, merge)
+
+
+def merge_partitions(
+    updates: DataFrame, path: str, partition_col: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge ``updates`` into the partitions that they touch and return the table.
+
+    ``merge`` gets the stored rows of those partitions (None before the first
+    write) and the new rows, and returns what the partitions shall hold, laid out
+    like the new rows.
 
     The table is partitioned by ``partition_col``, which has few values (months,
     say); only the partitions present in ``updates`` are read and rewritten.
     Their merged rows are first written to a pending folder beside the table,
     so a stop while partitions are being replaced loses nothing: the next
-    upsert starts by replacing them again from there.
+    merge starts by replacing them again from there.
     """
     spark = updates.sparkSession
     columns = updates.columns
     if not table_exists(spark, path):
-        merged = _reduce(updates, key, precedence, columns)
-        cluster_for_write(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        cluster_for_write(merge(None, updates), partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.schema(updates.schema).parquet(path).select(*columns)
 
     pending = pending_path(path)
@@ -108,8 +145,8 @@ def upsert(
     try:
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         if touched:
-            stored = spark.read.schema(updates.schema).parquet(path).where(F.col(partition_col).isin(touched))
-            merged = _merged(stored.select(*columns), updates, key, precedence)
+            stored = spark.read.schema(updates.schema).parquet(path).where(in_partitions(partition_col, touched))
+            merged = merge(stored.select(*columns), updates)
             cluster_for_write(merged, partition_col).write.mode("overwrite").parquet(pending)
             _replace_partitions(spark.read.schema(updates.schema).parquet(pending), path, partition_col)
             fs, folder = _jvm_fs(spark, pending)
@@ -134,22 +171,18 @@ def _replace_partitions(merged: DataFrame, path: str, partition_col: str) -> Non
     )
 
 
-def _merged(stored: DataFrame, updates: DataFrame, key: Sequence[str], precedence: Sequence[Column | str] | None) -> DataFrame:
-    """Stored and new rows with one row per key."""
-    if precedence is not None:
-        return _reduce(stored.unionByName(updates), key, precedence, updates.columns)
+def _without_keys(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stored rows whose key is not among the new rows."""
     keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
     # Null-safe equality: a NULL key part (an unassigned county, say) is a key too.
     same = [stored[k].eqNullSafe(keys[f"_k_{k}"]) for k in key]
-    return stored.join(keys, same, "left_anti").unionByName(updates)
+    return stored.join(keys, same, "left_anti")
 
 
 def _reduce(
-    df: DataFrame, key: Sequence[str], precedence: Sequence[Column | str] | None, columns: Sequence[str]
+    df: DataFrame, key: Sequence[str], precedence: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """Keep one row per key: the one with the highest precedence tuple."""
-    if precedence is None:
-        return df.dropDuplicates(list(key))
     rest = [c for c in columns if c not in key]
     order = [F.col(p) if isinstance(p, str) else p for p in precedence]
     # Ties on the precedence tuple fall back to the remaining columns, so the

@@ -31,7 +31,7 @@ from panelstats.plans import county_analyses as ca
 from panelstats.plans.county_jobs import upsert_current
 from panelstats.session import ensure_checkpoint_dir, job_dir
 from panelstats.sources import tables
-from panelstats.sources.sinks import cluster_for_write, path_exists, table_exists, upsert, write_table
+from panelstats.sources.sinks import cluster_for_write, in_partitions, path_exists, table_exists, upsert, write_table
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -123,7 +123,7 @@ def _current_table(spark: SparkSession, layout: CountyStreamLayout, months: list
     """The current table, or only the months named, which are its partitions."""
     table = spark.read.parquet(layout.current)
     if months is not None:
-        table = table.where(F.col("month").cast("string").isin(months))
+        table = table.withColumn("month", F.col("month").cast("string")).where(in_partitions("month", months))
     return table.select(*feed_ops.CURRENT_COLUMNS)
 
 
@@ -328,8 +328,11 @@ def stream_delivery_counts(
             .partitionBy("month", "batch_id")
             .parquet(members_path)
         )
-        members = spark.read.parquet(members_path).where(F.col("month").cast("string").isin(_months_of(rows, "load_day")))
-        members = members.join(rows.select("state_name", "load_day").distinct(), ["state_name", "load_day"], "left_semi")
+        members = spark.read.parquet(members_path).withColumn("month", F.col("month").cast("string"))
+        members = members.where(in_partitions("month", _months_of(rows, "load_day")))
+        days = rows.select(F.col("state_name").alias("_state"), F.col("load_day").alias("_day")).distinct()
+        same = F.col("state_name").eqNullSafe(F.col("_state")) & F.col("load_day").eqNullSafe(F.col("_day"))
+        members = members.join(days, same, "left_semi")
         per_county = members.groupBy("state_name", "load_day", "geo_id").agg(F.sum("n").alias("n"))
         summary = per_county.groupBy("state_name", "load_day").agg(
             F.sum("n").cast("long").alias("deliveries"),
