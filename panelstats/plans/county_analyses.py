@@ -506,6 +506,11 @@ def state_rollup_from_counties(current: DataFrame) -> DataFrame:
     over the state's dates restores the totals.  The running window holds one
     row per state and date, however many counties the state has.
     """
+    return totals_of_moves(state_moves(current))
+
+
+def state_moves(current: DataFrame) -> DataFrame:
+    """By how much a state's counters went up or down on each date, and how many counties reported."""
     w = Window.partitionBy("state_name", COUNTY).orderBy("date")
     deaths0 = F.coalesce(F.col("deaths"), F.lit(0))
     moves = current.select("state_name", COUNTY, "date", "confirmed_cases", deaths0.alias("deaths0")).select(
@@ -514,13 +519,17 @@ def state_rollup_from_counties(current: DataFrame) -> DataFrame:
         (F.col("confirmed_cases") - F.coalesce(F.lag("confirmed_cases").over(w), F.lit(0))).alias("case_move"),
         (F.col("deaths0") - F.coalesce(F.lag("deaths0").over(w), F.lit(0))).alias("death_move"),
     )
-    per_day = moves.groupBy("state_name", "date").agg(
+    return moves.groupBy("state_name", "date").agg(
         F.sum("case_move").alias("case_move"),
         F.sum("death_move").alias("death_move"),
         F.count(F.lit(1)).alias("counties_reporting"),
     )
+
+
+def totals_of_moves(moves: DataFrame) -> DataFrame:
+    """State totals per date as the running sum of :func:`state_moves`."""
     running = Window.partitionBy("state_name").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return per_day.select(
+    return moves.select(
         "state_name",
         "date",
         F.sum("case_move").over(running).cast("long").alias("confirmed_cases"),

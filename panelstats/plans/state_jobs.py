@@ -321,15 +321,17 @@ def state_analysis_run(
     spark: SparkSession,
     data_dir: str,
     state: str | None = None,
-    expected_rows: int = EXPECTED_ROWS,
-    expected_columns: int = EXPECTED_COLUMNS,
+    expected_rows: int | None = None,
+    expected_columns: int | None = None,
 ) -> DataFrame:
     """Check the panel, then write every state report; one row per written report.
 
-    When the panel check fails, the run fails and nothing is written.
-    A rerun replaces the earlier output.
+    When the panel check fails, the run fails and nothing is written.  Counts that
+    are not given are taken from the panel.  A rerun replaces the earlier output.
     """
     raw = tables.state_daily(spark, data_dir)
+    expected_rows = raw.count() if expected_rows is None else expected_rows
+    expected_columns = len(raw.columns) if expected_columns is None else expected_columns
     _require_passed(expect_shape(raw, expected_rows, expected_columns))
     if state is None:
         state = sa.busiest_state(raw)

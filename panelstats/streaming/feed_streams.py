@@ -12,9 +12,11 @@ The streams run with the ``availableNow`` trigger: each run processes every
 file present and stops, which suits a scheduled job; a long-running
 deployment uses a processing-time trigger with the same code.
 
-The state kept per micro-batch is the current county table itself, so late
+The state kept between micro-batches is the current county table itself, so late
 rows (days or months late) and revisions take effect whenever they arrive;
-nothing is dropped for lateness.
+nothing is dropped for lateness.  Beside it lie each county's first and last row of
+every month.  Through them a batch finds the rows next to its own by reading
+only the months it touches, not each county's whole history.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelstats.functions.columns import month_label, outside_band, utc_date
+from panelstats.functions.columns import month_label, outside_band, safe_divide, utc_date
 from panelstats.operators import feed as feed_ops
 from panelstats.plans import county_analyses as ca
 from panelstats.plans.county_jobs import upsert_current
@@ -92,6 +94,7 @@ class CountyStreamLayout:
         self.out_dir = out_dir
         self.checkpoint = os.path.join(out_dir, "_checkpoint")
         self.current = os.path.join(out_dir, "current")
+        self.month_edges = os.path.join(out_dir, "month_edges")
         self.quarantine = os.path.join(out_dir, "quarantine")
 
     def output(self, name: str) -> str:
@@ -132,6 +135,49 @@ def _months_of(days: DataFrame, day: str = "date") -> list[str]:
     return [r[0] for r in days.select(month_label(day)).distinct().collect()]
 
 
+def _merge_edges(spark: SparkSession, layout: CountyStreamLayout, months: list[str]) -> None:
+    """Keep each county's first and last row of a month, per state it was reported under."""
+    series = Window.partitionBy("state_name", "geo_id", "month").orderBy("date")
+    is_edge = F.lag(F.lit(True)).over(series).isNull() | F.lead(F.lit(True)).over(series).isNull()
+    rows = _current_table(spark, layout, months).withColumn("month", month_label("date"))
+    upsert(rows.withColumn("_edge", is_edge).where("_edge").drop("_edge"), layout.month_edges, ["month"], None, "month")
+
+
+def _series_around(
+    spark: SparkSession, layout: CountyStreamLayout, months: list[str], members: DataFrame, series: list[str]
+) -> tuple[list[str], DataFrame]:
+    """Rows from which every change in some months can be computed.
+
+    ``members`` holds the values of one column whose series are wanted.
+    A changed row also changes the next row of its series, which may lie in a later
+    month; the months of such rows are added and returned.  The result has all rows of
+    these months and the first and last ones of all others.
+    """
+    edges = spark.read.parquet(layout.month_edges).withColumn("month", F.col("month").cast("string"))
+    edges = edges.join(members, members.columns, "left_semi")
+    before = F.lag("month").over(Window.partitionBy(*series).orderBy("month"))
+    between = F.exists(F.lit(months), lambda m: (m < F.col("month")) & (F.col("_before").isNull() | (m >= F.col("_before"))))
+    following = edges.select(*series, "month").distinct().withColumn("_before", before).where(between)
+    months = sorted({*months, *(r[0] for r in following.select("month").distinct().collect())})
+    inside = _current_table(spark, layout, months).join(members, members.columns, "left_semi")
+    return months, inside.unionByName(edges.where(~in_partitions("month", months)).select(*feed_ops.CURRENT_COLUMNS))
+
+
+def _county_series(spark: SparkSession, layout: CountyStreamLayout, changed: DataFrame) -> tuple[list[str], DataFrame]:
+    """The series of the counties that a batch changed, around the months it touched."""
+    months = _months_of(changed)
+    _merge_edges(spark, layout, months)
+    return _series_around(spark, layout, months, changed.select("geo_id").distinct(), ["geo_id"])
+
+
+def _changed_and_next(touched: DataFrame, changed: DataFrame) -> DataFrame:
+    """The county-days whose change a batch affects: its own, and each one's next date."""
+    own = changed.select(*feed_ops.KEY, F.lit(True).alias("_own"))
+    marked = touched.select(*feed_ops.KEY).join(own, list(feed_ops.KEY), "left")
+    before = F.lag("_own").over(Window.partitionBy("geo_id").orderBy("date"))
+    return marked.withColumn("_before", before).where("_own OR _before").select(*feed_ops.KEY)
+
+
 # --- the current county table ---------------------------------------------------------------
 
 
@@ -169,8 +215,7 @@ def stream_county_deltas(
     """Maintain every county's daily changes as feed files stream in.
 
     A row for date d changes its own change and that of the county's next
-    date, so after each batch the changes of every touched county are
-    recomputed from its earliest touched date on, and upserted.
+    date, so after each batch these changes are computed again and upserted.
     """
     ensure_checkpoint_dir(spark)
     layout = CountyStreamLayout(out_dir)
@@ -178,16 +223,9 @@ def stream_county_deltas(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = _merge_current(spark, batch, batch_id, layout)
-        since = changed.groupBy("geo_id").agg(F.min("date").alias("_since"))
-        touched = _current_table(spark, layout).join(since.select("geo_id"), "geo_id", "left_semi")
-        recomputed = (
-            ca.county_changes(touched)
-            .join(since, "geo_id")
-            .where(F.col("date") >= F.col("_since"))
-            .select(*DELTA_COLUMNS)
-            .withColumn("month", month_label("date"))
-        )
-        upsert(recomputed, deltas_path, ("geo_id", "date"), None, "month")
+        _, series = _county_series(spark, layout, changed)
+        changes = ca.county_changes(series).join(_changed_and_next(series, changed), list(feed_ops.KEY), "left_semi")
+        upsert(changes.select(*DELTA_COLUMNS).withColumn("month", month_label("date")), deltas_path, feed_ops.KEY, None, "month")
 
     run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "county_stream_deltas")
     return spark.read.parquet(deltas_path).select(*DELTA_COLUMNS)
@@ -251,16 +289,16 @@ def stream_state_totals(
 ) -> DataFrame:
     """Keep state totals of the latest county counters up to date.
 
-    A late county row changes its state's totals from its date on, so after
-    each batch every touched state is rolled up again from the current table
-    and its totals from the earliest touched date on are upserted.  A revision
-    may move a county to another state; the state it leaves is touched too.
-    Which states a batch touches is written down before its rows are merged,
-    so a replayed batch still knows where counties came from.
+    Stored are the moves of each state and date: by how much its counties went up
+    or down that day.  A batch computes them again for the months it touched, and the
+    totals are their running sum.  A revision may move a county to another
+    state; the state it leaves is touched too.  Which states a batch touches is written
+    down before its rows are merged, so a replayed batch still knows where
+    counties came from.
     """
     ensure_checkpoint_dir(spark)
     layout = CountyStreamLayout(out_dir)
-    totals_path = layout.output("state_totals")
+    totals_path, moves_path = layout.output("state_totals"), layout.output("state_moves")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         states = os.path.join(layout.output("touched_states"), str(batch_id))
@@ -269,21 +307,25 @@ def stream_state_totals(
             if table_exists(spark, layout.current):
                 stored = _current_table(spark, layout, _months_of(rows)).select(*feed_ops.KEY, "state_name")
                 rows = rows.unionByName(stored.join(rows.select(*feed_ops.KEY), list(feed_ops.KEY), "left_semi"))
-            write_table(rows.groupBy("state_name").agg(F.min("date").alias("_since")), states)
-        since = spark.read.parquet(states)
+            write_table(rows.select("state_name", month_label("date").alias("month")).distinct(), states)
+        touched = spark.read.schema("state_name string, month string").parquet(states)
         _merge_current(spark, batch, batch_id, layout)
-        touched = _current_table(spark, layout).join(since.select("state_name"), "state_name", "left_semi")
-        totals = (
-            ca.state_rollup_from_counties(touched)
-            .join(since, "state_name")
-            .where(F.col("date") >= F.col("_since"))
-            .select(*TOTAL_COLUMNS)
-            .withColumn("month", month_label("date"))
-        )
-        upsert(totals, totals_path, ("state_name", "date"), None, "month")
+        months = [r[0] for r in touched.select("month").distinct().collect()]
+        _merge_edges(spark, layout, months)
+        months, series = _series_around(spark, layout, months, touched.select("state_name").distinct(), ["state_name", "geo_id"])
+        moves = ca.state_moves(series).withColumn("month", month_label("date")).where(in_partitions("month", months))
+        # a state-month that lost its last row keeps an empty one, which replaces what was stored
+        gone = touched.join(moves, ["state_name", "month"], "left_anti")
+        upsert(moves.unionByName(gone, allowMissingColumns=True), moves_path, ["state_name", "month"], None, "month")
+
+        stored = spark.read.schema(moves.schema).parquet(moves_path).join(touched.select("state_name").distinct(), "state_name", "left_semi")
+        totals = ca.totals_of_moves(stored.where("date IS NOT NULL")).withColumn("month", month_label("date"))
+        empty = stored.where("date IS NULL").select("state_name", "month")
+        later = totals.select("state_name", *TOTAL_COLUMNS[1:], "month").unionByName(empty, allowMissingColumns=True)
+        upsert(later.where(F.col("month") >= min(months)) if months else later, totals_path, ["state_name", "month"], None, "month")
 
     run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "state_totals")
-    return spark.read.parquet(totals_path).select(*TOTAL_COLUMNS)
+    return spark.read.parquet(totals_path).where("date IS NOT NULL").select(*TOTAL_COLUMNS)
 
 
 def streaming_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,17 +392,90 @@ def streaming_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_delivery_counts(spark, src, job_dir(spark, data_dir, "streaming_delivery_counts"))
 
 
-# --- anomaly alerts -------------------------------------------------------------------------
+# --- moments of county changes, and alerts ----------------------------------------------------
 
-ALERT_COLUMNS = ("geo_id", "state_name", "date", "measure", "value", "zscore", "batch_id")
+MOMENT_COLUMNS = ("geo_id", "measure", "changes", "mean_change", "stddev_change")
+ALERTS = "geo_id bigint, state_name string, date date, measure string, value bigint, zscore double, batch_id bigint"
+ALERT_COLUMNS = tuple(c.split()[0] for c in ALERTS.split(", "))
+MOMENT_BUCKETS = 32
 
 
-def _changed_and_next(touched: DataFrame, changed: DataFrame) -> DataFrame:
-    """The county-days whose change a batch affects: its own, and each one's next date."""
-    own = changed.select(*feed_ops.KEY, F.lit(True).alias("_own"))
-    marked = touched.select(*feed_ops.KEY).join(own, list(feed_ops.KEY), "left")
-    before = F.lag("_own").over(Window.partitionBy("geo_id").orderBy("date"))
-    return marked.withColumn("_before", before).where("_own OR _before").select(*feed_ops.KEY)
+def _by_measure(changes: DataFrame, *keep: str) -> DataFrame:
+    """One row per change and measure; ``value`` is NULL where there is no change."""
+    measures = [F.struct(F.lit(m).alias("measure"), F.col(f"{m}_day").alias("value")) for m in ca.MEASURES]
+    return changes.select("geo_id", *keep, F.inline(F.array(*measures)))
+
+
+def _merge_moments(spark: SparkSession, layout: CountyStreamLayout, changed: DataFrame) -> DataFrame:
+    """Bring the changes' moments up to date with a batch and return the scores of what it changed.
+
+    The number, sum and sum of squares of a county's changes are kept per month, as
+    exact whole numbers.  A late row or a revision replaces the sums of its own
+    month, so what it corrects is undone, a replayed batch undoes nothing
+    twice, and a county's moments are the sums over its months.
+    """
+    sums_path, moments_path = layout.output("month_sums"), layout.output("moments")
+    months, series = _county_series(spark, layout, changed)
+    changes = ca.county_changes(series)
+    value = F.col("value").cast("decimal(19,0)")
+    inside = _by_measure(changes.withColumn("month", month_label("date")).where(in_partitions("month", months)), "month")
+    sums = inside.groupBy("geo_id", "measure", "month").agg(F.count("value").alias("n"), F.sum("value").alias("total"), F.sum(value * value).cast("decimal(38,0)").alias("squares"))
+    upsert(sums, sums_path, ["geo_id", "measure", "month"], None, "month")
+
+    stored = spark.read.parquet(sums_path).join(changed.select("geo_id").distinct(), "geo_id", "left_semi")
+    whole = stored.groupBy("geo_id", "measure").agg(*[F.sum(c).cast(t).alias(c) for c, t in (("n", "bigint"), ("total", "bigint"), ("squares", "decimal(38,0)"))])
+    total = F.col("total").cast("decimal(19,0)")
+    spread = (F.col("n").cast("decimal(19,0)") * F.col("squares") - total * total).cast("double")
+    moments = whole.select(
+        "geo_id",
+        "measure",
+        F.col("n").alias("changes"),
+        safe_divide("total", "n").alias("mean_change"),
+        F.when(F.col("n") > 1, F.sqrt(spread / F.col("n") / (F.col("n") - 1))).alias("stddev_change"),
+        F.pmod(F.xxhash64("geo_id"), F.lit(MOMENT_BUCKETS)).cast("int").alias("bucket"),
+    )
+    stored = upsert(moments, moments_path, ["geo_id", "measure"], None, "bucket")
+
+    new = _by_measure(changes.join(_changed_and_next(series, changed), list(feed_ops.KEY), "left_semi"), "state_name", "date")
+    score = safe_divide(F.col("value") - F.col("mean_change"), F.col("stddev_change"))
+    return new.where("value IS NOT NULL").join(stored, ["geo_id", "measure"]).withColumn("zscore", score)
+
+
+def _write_scores(scored: DataFrame, batch_id: int, path: str) -> None:
+    """Write a batch's scores, replacing those of its earlier attempt."""
+    rows = scored.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*ALERT_COLUMNS)
+    (
+        cluster_for_write(rows, "batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def stream_change_moments(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep count, mean and deviation of every county's daily changes up to date.
+
+    Each batch's changes are scored against them as soon as they arrive
+    (``scores``, by batch).  Returns one row per county and measure.
+    """
+    ensure_checkpoint_dir(spark)
+    layout = CountyStreamLayout(out_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = _merge_current(spark, batch, batch_id, layout)
+        _write_scores(_merge_moments(spark, layout, changed), batch_id, layout.output("scores"))
+
+    run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "change_moments")
+    return spark.read.parquet(layout.output("moments")).select(*MOMENT_COLUMNS)
+
+
+def county_change_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and deviation of every county's daily changes, kept from the feed's stream."""
+    src = tables.table_path(data_dir, tables.COUNTY_DAILY)
+    return stream_change_moments(spark, src, job_dir(spark, data_dir, "county_change_moments"))
 
 
 def stream_anomaly_alerts(
@@ -373,10 +488,9 @@ def stream_anomaly_alerts(
 ) -> DataFrame:
     """Alert when a streamed county-day's change scores beyond ``lo..hi``.
 
-    After each batch, the touched counties' changes are scored against each
-    county's own changes known so far (the current table), and the county-days
-    the batch changed (its rows and each county's next date) are checked.  An
-    alert row names the county-day, measure, change and score, and the batch
+    After each batch, the county-days it changed (its rows and each county's next
+    date) are scored against the stored moments of the county's changes known so
+    far.  An alert row names the county-day, measure, change and score, and the batch
     that raised it; a replayed batch rewrites only its own alerts.
     """
     ensure_checkpoint_dir(spark)
@@ -385,45 +499,12 @@ def stream_anomaly_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = _merge_current(spark, batch, batch_id, layout)
-        touched = _current_table(spark, layout).join(changed.select("geo_id").distinct(), "geo_id", "left_semi")
-        scored = ca.county_scored(touched).join(_changed_and_next(touched, changed), list(feed_ops.KEY), "left_semi")
-        long = scored.select(
-            "geo_id",
-            "state_name",
-            "date",
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(m).alias("measure"), F.col(v).alias("value"), F.col(z).alias("zscore"))
-                        for m, (v, z) in ca.MEASURES.items()
-                    ]
-                )
-            ),
-        )
-        alerts = long.where(outside_band("zscore", lo, hi)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            cluster_for_write(alerts, "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(alerts_path)
-        )
+        _write_scores(_merge_moments(spark, layout, changed).where(outside_band("zscore", lo, hi)), batch_id, alerts_path)
 
     run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "anomaly_alerts")
     if not path_exists(spark, alerts_path):
-        schema = T.StructType(
-            [
-                T.StructField("geo_id", T.LongType()),
-                T.StructField("state_name", T.StringType()),
-                T.StructField("date", T.DateType()),
-                T.StructField("measure", T.StringType()),
-                T.StructField("value", T.LongType()),
-                T.StructField("zscore", T.DoubleType()),
-                T.StructField("batch_id", T.LongType()),
-            ]
-        )
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(alerts_path).select(*ALERT_COLUMNS)
+        return spark.createDataFrame([], ALERTS)
+    return spark.read.schema(ALERTS).parquet(alerts_path).select(*ALERT_COLUMNS)
 
 
 def streaming_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

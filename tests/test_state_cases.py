@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from panelstats.functions.columns import format_thousands, outside_band
 from panelstats.operators.series import extremes, to_measure_rows
 from panelstats.plans import state_analyses as sa
+from panelstats.plans import state_jobs
+from panelstats.sources import tables
 from panelstats.sources.population import latest_population_dimension, population_records, strict_latest_populations
 
+from .conftest import as_bag
+
 D = dt.date
 PANEL = [
     ("A", D(2020, 12, 31), 10, 0),
@@ -92,6 +96,38 @@ def test_monthly_deaths_keeps_all_null_month_as_zero(panel):
     assert {k[0]: r["deaths_day"] for k, r in rows.items()} == {"2020-12": 0, "2021-01": 7}
 
 
+def test_monthly_deaths_of_every_state(panel, population):
+    """Corrections count as 0 before they are summed; January 2022 takes the population of 2021."""
+    found = {tuple(r) for r in sa.monthly_deaths_all_states(panel).collect()}
+    assert found == {("A", "2020-12", 0), ("A", "2021-01", 7), ("B", "2021-01", 0), ("C", "2021-01", 0), ("C", "2022-01", 0)}
+    rates = {tuple(r)[:2]: tuple(r)[2:] for r in sa.monthly_deaths_per_capita(panel, population).collect()}
+    assert rates == {
+        ("A", "2020-12"): (0, 100, 0.0),
+        ("A", "2021-01"): (7, 200, 3500.0),
+        ("B", "2021-01"): (0, None, None),
+        ("C", "2021-01"): (0, 50, 0.0),
+        ("C", "2022-01"): (0, 50, 0.0),
+    }
+
+
+def test_weekly_new_counts_start_on_mondays(panel):
+    found = {tuple(r) for r in sa.weekly_new_counts(panel).collect()}
+    week = D(2020, 12, 28)
+    assert found == {("A", week, 10, 2), ("A", D(2021, 1, 4), 25, 5), ("B", week, 0, 0), ("C", week, 5, 0), ("C", D(2022, 1, 3), 5, 0)}
+
+
+def test_negative_changes_are_reported(panel):
+    found = {tuple(r) for r in sa.expect_non_negative(panel).collect()}
+    assert found == {("confirmed_cases_day", -5, 1, False), ("deaths_day", -1, 1, False)}
+    assert all(r["passed"] for r in sa.expect_non_negative(panel.where("state_name = 'C'")).collect())
+
+
+def test_exported_report_is_read_back_whole(spark, small_dir, scratch_dir):
+    got = state_jobs.result_export(spark, small_dir, f"{scratch_dir}/report")
+    want = sa.monthly_deaths_all_states(sa.clean_panel(tables.state_daily(spark, small_dir)))
+    assert as_bag(got.collect()) == as_bag(want.collect()) == as_bag(spark.read.parquet(f"{scratch_dir}/report").collect())
+
+
 def test_monthly_deaths_all_states_equals_one_state_at_a_time(panel):
     every = {(r["state_name"], r["month"]): r["deaths_day"] for r in sa.monthly_deaths_all_states(panel).collect()}
     for state in ("A", "B", "C"):

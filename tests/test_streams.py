@@ -183,3 +183,26 @@ def test_totals_follow_a_county_to_another_state(spark, landing, scratch_dir):
     land(landing, 1, [delivery(1, day, 10, lag_days=3, state="S2")])
     found = fs.stream_state_totals(spark, landing, os.path.join(scratch_dir, "out"), max_files_per_trigger=1)
     assert {r.state_name: r.confirmed_cases for r in found.collect()} == {"S1": 5, "S2": 10}
+
+
+def test_moments_follow_late_rows_revisions_and_replays(spark, landing, scratch_dir):
+    """Rows of three months in four files, the middle month last, so changes reach over gaps."""
+    days = [D(2021, 3, 1) + dt.timedelta(days=i * 4) for i in range(20)]
+    rows = [delivery(g, d, 100 * g + i * i, deaths=None if i == 5 else i // 3) for g in (1, 2) for i, d in enumerate(days)]
+    parts = [[r for r in rows if r[0].month == 5], [r for r in rows if r[0].month == 3], [delivery(1, days[1], 90, lag_days=30)], [r for r in rows if r[0].month == 4]]
+    for i, part in enumerate(parts):
+        land(landing, i, part)
+    out = os.path.join(scratch_dir, "moments")
+    found = fs.stream_change_moments(spark, landing, out, max_files_per_trigger=1)
+    changes = ca.county_changes(feed_ops.current_rows(spark.createDataFrame([r for p in parts for r in p], tables.SCHEMAS[tables.COUNTY_DAILY])))
+    want = []
+    for measure in ("confirmed_cases", "deaths"):
+        by = changes.groupBy("geo_id").agg({f"{measure}_day": "count"}).collect()
+        stats = {r[0]: r for r in changes.selectExpr("geo_id", f"{measure}_day x").groupBy("geo_id").agg({"x": "stddev_samp", "geo_id": "count"}).collect()}
+        means = {r[0]: r[1] for r in changes.selectExpr("geo_id", f"{measure}_day x").groupBy("geo_id").avg("x").collect()}
+        want += [(r[0], measure, r[1], means[r[0]], stats[r[0]]["stddev_samp(x)"]) for r in by]
+    assert as_bag(found.collect()) == as_bag(want)
+    forget_last_commit(out)
+    again = fs.stream_change_moments(spark, landing, out, max_files_per_trigger=1)
+    assert as_bag(again.collect()) == as_bag(want)
+    assert spark.read.parquet(os.path.join(out, "scores")).where("batch_id = 2").count() == 4

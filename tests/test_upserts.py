@@ -108,3 +108,18 @@ def test_peak_month_and_averages_by_hand(spark):
     assert averages == {1: (10, None), 2: (24, None), 3: (20, None), 4: (20, None), 5: (20, None), 6: (20, None), 7: (20, 10 / 7), 8: (20, 10 / 7), 9: (55, 31 / 7)}
     coverage = {(r.state_name, r.date.day): (r.counties_started, r.counties_reporting, r.coverage) for r in ca.county_reporting_coverage(current).collect()}
     assert coverage == {("S1", 30): (1, 1, 1.0), ("S1", 1): (1, 0, 0.0), ("S1", 2): (1, 1, 1.0), ("S1", 3): (1, 1, 1.0), ("S9", 9): (1, 1, 1.0)}
+
+
+def test_rows_without_a_partition_value_are_kept(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    sinks.upsert(months(spark, [(1, 1, None), (2, 1, "a")]), path, ["id"], ["version"], "month")
+    sinks.upsert(months(spark, [(3, 1, None), (2, 2, "a")]), path, ["id"], ["version"], "month")
+    found = sinks.upsert(months(spark, [(4, 1, None)]), path, ["id"], ["version"], "month")
+    assert as_bag(found.collect()) == as_bag([(1, 1, None), (2, 2, "a"), (3, 1, None), (4, 1, None)])
+
+
+def test_new_rows_of_a_key_replace_all_its_stored_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    sinks.upsert(months(spark, [(1, 1, "a"), (1, 2, "a"), (2, 1, "a")]), path, ["id"], None, "month")
+    found = sinks.upsert(months(spark, [(1, 7, "a")]), path, ["id"], None, "month")
+    assert as_bag(found.collect()) == [(1, 7, "a"), (2, 1, "a")]
