@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import xxhash
 
 BLOCK_BYTES = 1 << 20
 #: Between the documents of a block; never part of UTF-8 text.
@@ -105,6 +106,21 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, symbols:
     return mixed((sums[ends] - sums[starts]) * powers[1][starts])
 
 
+#: From this length on, there are different strings whose polynomials agree whatever the base.
+_LONG = 512
+
+
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """64-bit hash of each word or line, safe for long ones too; with ``lower``, A-Z hash as a-z."""
+    found = word_hashes(data, starts, ends, lowered_symbols() if lower else _SYMBOLS)
+    long = np.flatnonzero(ends - starts >= _LONG)
+    if len(long):
+        text = data.tobytes()
+        text = text.lower() if lower else text
+        found[long] = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts[long], ends[long], strict=True)]
+    return found
+
+
 _TABLES: list[np.ndarray] = []
 
 

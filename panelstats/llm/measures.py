@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from panelstats.llm.hashing import WORD_GAP, blocks, mixed, run_hashes, word_hashes, words
+from panelstats.llm.hashing import WORD_GAP, blocks, mixed, run_hashes, text_hashes, words
 from panelstats.llm.substring_dedup import covered
 
 #: Characters that prose rarely holds.
@@ -56,9 +56,9 @@ def measured(texts: Sequence[bytes | None]) -> dict[str, np.ndarray]:
         line_starts, line_stops = line_starts[filled], line_stops[filled]
         line_owner = np.searchsorted(ends, line_starts)
         out["n_lines"][own] = np.bincount(line_owner, minlength=size)
-        out["n_dup_lines"][own] = out["n_lines"][own] - _distinct(word_hashes(data, line_starts, line_stops), line_owner, size)
+        out["n_dup_lines"][own] = out["n_lines"][own] - _distinct(text_hashes(data, line_starts, line_stops), line_owner, size)
 
-        hashes = word_hashes(data, starts, stops)
+        hashes = text_hashes(data, starts, stops)
         out["n_distinct"][own] = _distinct(hashes, owner, size)
         runs = run_hashes(hashes, 3)
         begin = np.flatnonzero(owner[: len(runs)] == owner[2:]) if len(runs) else np.empty(0, np.int64)

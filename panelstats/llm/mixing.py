@@ -95,7 +95,8 @@ def mix_sources(
     the budget is met, to within the last document.  NULL is a source of
     its own.  A source without any word is used once.  Rows with the same id and
     source are used equally often.  An empty table gives an empty result.  An
-    existing column ``pass`` is replaced.
+    existing column ``pass`` is replaced, and so is ``place``: sorted by it, each pass has an
+    order of its own, in which sources are blended.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     place = F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND((1 << _ORDER_BITS) - 1)
@@ -105,8 +106,9 @@ def mix_sources(
     few = plan.count() <= FEW_SOURCES
     plan = plan.toDF("__source", "__whole", "__until")
     uses = F.col("__whole") + F.when(place < F.col("__until"), 1).otherwise(0)
-    mixed = docs.drop("pass").join(F.broadcast(plan) if few else plan, F.col(source_col).eqNullSafe(F.col("__source")))
-    return mixed.where(uses > 0).withColumn("pass", F.explode(F.sequence(F.lit(1), uses.cast("int")))).drop("__source", "__whole", "__until")
+    mixed = docs.drop("pass", "place").join(F.broadcast(plan) if few else plan, F.col(source_col).eqNullSafe(F.col("__source")))
+    mixed = mixed.where(uses > 0).withColumn("pass", F.explode(F.sequence(F.lit(1), uses.cast("int"))))
+    return mixed.withColumn("place", F.xxhash64(F.lit(seed), "pass", F.col(id_col))).drop("__source", "__whole", "__until")
 
 
 def _passes(sizes: DataFrame, repeat_limit: float, target_entropy: float | None, budget: int | None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.llm.components import star_forest
-from panelstats.llm.hashing import WORD_GAP, blocks, lowered_symbols, mixed, run_hashes, word_hashes, words
+from panelstats.llm.hashing import WORD_GAP, blocks, mixed, run_hashes, text_hashes, words
 from panelstats.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -51,7 +51,7 @@ def shingle_sets(texts: Sequence[bytes | None]) -> Iterator[np.ndarray]:
     """
     for _, data, origins, ends in blocks(texts, WORD_GAP):
         starts, stops = words(data)
-        hashes = word_hashes(data, starts, stops, lowered_symbols())
+        hashes = text_hashes(data, starts, stops, lower=True)
         runs = run_hashes(hashes, SHINGLE_WORDS)
         edges = np.searchsorted(starts, np.append(origins, len(data) + 1))
         for low, high in zip(edges[:-1], edges[1:], strict=True):

@@ -9,7 +9,7 @@ sample queries until they find the wanted part of their true neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 
 import numpy as np
@@ -65,17 +65,19 @@ class KMeansTree:
             open_nodes += [(low + i, own[nearest == i]) for i in range(high - low)]
         return at
 
-    def best_first(self, nearness: list[float], visits: int) -> list[int]:
-        """Up to ``visits`` leaves in the order in which a search opens them.
+    def best_first(self, nearness: list[float], visits: int, sizes: Sequence[int] = (), least: int = 0) -> list[int]:
+        """Leaves in the order in which a search opens them: ``visits``, and more until they hold ``least`` rows.
 
-        ``nearness`` is the query's inner product with every centre.
+        ``nearness`` is the query's inner product with every centre, ``sizes`` the rows
+        of every node.
         """
         queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+        while queue and (len(found) < visits or least > 0):
             _, node = heappop(queue)
             low, high = self.children[node]
             if low == high:
                 found.append(node)
+                least -= sizes[node] if sizes else 0
             for child in range(low, high):
                 heappush(queue, (-nearness[child], child))
         return found
@@ -156,13 +158,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
     members = usable.select("id", "vector").mapInArrow(filed, "leaf int, id bigint, vector array<double>")
     # at most as many rows as the tree has leaves
     sizes = members.groupBy("leaf").count().toArrow()
-    group_of = grouped_leaves(np.array(sizes["leaf"]), np.array(sizes["count"]), len(tree.centres))
+    rows_of = np.zeros(len(tree.centres), np.int64)
+    rows_of[np.array(sizes["leaf"])] = np.array(sizes["count"])
+    group_of, rows_of = grouped_leaves(rows_of), rows_of.tolist()
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, groups, opened = [], [], []
             for i, query in enumerate(_matrix(batch["vector"], width)):
-                leaves = np.array(tree.best_first((tree.centres @ query).tolist(), visits), np.int32)
+                leaves = np.array(tree.best_first((tree.centres @ query).tolist(), visits, rows_of, neighbours + 1), np.int32)
                 for group in np.unique(group_of[leaves]):
                     rows.append(i)
                     groups.append(group)
@@ -210,10 +214,8 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.asarray(vectors.flatten(), np.float64).reshape(-1, width)
 
 
-def grouped_leaves(leaves: np.ndarray, sizes: np.ndarray, nodes: int) -> np.ndarray:
+def grouped_leaves(counts: np.ndarray) -> np.ndarray:
     """A group for every node: leaves next to each other, up to about ``GROUP_ROWS`` rows."""
-    counts = np.zeros(nodes, np.int64)
-    counts[leaves] = sizes
     return ((np.cumsum(counts) - counts) // GROUP_ROWS).astype(np.int32)
 
 

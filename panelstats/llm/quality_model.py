@@ -114,20 +114,23 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     At most ``sample`` documents are read on each side, chosen by a hash of the
     id.  The prior is the share of 1 among the labels.  Labels of held-out
-    documents are not used.  Without any label 1 every text scores 0.5.
+    documents are not used.  Without any document labelled 1 every text scores 0.5.
     """
     known = labels.where(~held_out(id_col) & F.col(label_col).isNotNull()).select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label"))
     counted = known.agg(F.count("*"), F.count_if(F.col("__label") == 1)).first()
     rows = docs.count()
+    width = features([]).shape[1]
+    neutral = QualityModel(np.zeros((width, RANGES - 1)), np.zeros(width * RANGES))
     if not counted[1] or not rows:
-        return QualityModel(np.zeros((features([]).shape[1], RANGES - 1)), np.zeros(features([]).shape[1] * RANGES))
+        return neutral
     order = F.xxhash64(F.lit("sample"), F.col("__id"))
     chosen = known.where("__label = 1").orderBy(order, "__id").limit(sample).select("__id")
     texts = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("text"))
     # at most `sample` ids, so they may go to every task
     positive = texts.join(F.broadcast(chosen), "__id", "left_semi")
     unlabelled = texts.where(F.pmod(order, F.lit(1 << 30)) < int(min(1, sample / rows) * (1 << 30)))
-    return fit(_features_of(positive), _features_of(unlabelled), min(0.99, counted[1] / counted[0]))
+    good = _features_of(positive)
+    return fit(good, _features_of(unlabelled), min(0.99, counted[1] / counted[0])) if len(good) else neutral
 
 
 def _features_of(texts: DataFrame) -> np.ndarray:

@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.llm import bpe, chat, mixing, near_dedup, neighbours, quality_model, quality_rules, substring_dedup, suffix_dedup, token_counts, token_spans
+from panelstats.llm import (
+    bpe,
+    chat,
+    decontamination,
+    hard_negatives,
+    mixing,
+    near_dedup,
+    neighbours,
+    quality_model,
+    quality_rules,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    token_spans,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -64,7 +79,7 @@ def _digest(text: Column) -> Column:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every use of a document in the flattest mix that repeats no source more than twice."""
-    return mixing.mix_sources(_table(spark, sf_dir, "documents")).select("doc_id", "source", "pass", "n_chars")
+    return mixing.mix_sources(_table(spark, sf_dir, "documents")).select("doc_id", "source", "pass", "place", "n_chars")
 
 
 def quality_rule_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,10 +89,10 @@ def quality_rule_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def field_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tokens of each document by source, title (the first line) and body."""
-    title = F.substring_index("text", "\n", 1)
-    body = F.substr("text", F.length(title) + 2)
-    return token_counts.count_tokens(_table(spark, sf_dir, "documents"), {"source": F.col("source"), "title": title, "body": body}, token_spans.read_ranks())
+    """Tokens of each document by source, title (the first line with its break) and body."""
+    title = F.regexp_extract("text", r"^[^\n]*\n?", 0)
+    fields = {"source": F.concat("source", F.lit("\n")), "title": title, "body": F.substr("text", F.length(title) + 1)}
+    return token_counts.count_tokens(_table(spark, sf_dir, "documents"), fields, token_spans.read_ranks(), separator="")
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,3 +100,22 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode_texts(docs, bpe.vocabulary_path(), decoded_col="decoded")
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector, three for each of its five nearest positives."""
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's whitened components, one row per component, numbered by falling variance."""
+    found = whitening.whiten(_table(spark, sf_dir, "embeddings"))
+    rows = found.select("*", F.posexplode("whitened").alias("place", "value"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"), F.get("explained", "place").alias("explained"), "identity_error")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document in passages of benchmark items, and a digest of those items."""
+    found = decontamination.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    listed = _digest(F.array_join("items", ","))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), listed.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

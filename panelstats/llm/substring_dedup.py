@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelstats.llm.exchange import BLOCK, block_count, flags_of, in_blocks, in_order, replaced, shared_hashes, with_columns
-from panelstats.llm.hashing import WORD_GAP, blocks, run_hashes, word_hashes, words
+from panelstats.llm.hashing import WORD_GAP, blocks, run_hashes, text_hashes, words
 
 WINDOW = 35
 
@@ -73,7 +73,7 @@ def _windows(texts: list[bytes | None], window: int) -> Iterator[tuple[int, np.n
     for first, data, origins, ends in blocks(texts, WORD_GAP):
         starts, stops = words(data)
         owner = np.searchsorted(ends, starts)
-        runs = run_hashes(word_hashes(data, starts, stops), window)
+        runs = run_hashes(text_hashes(data, starts, stops), window)
         begin = np.flatnonzero(owner[: len(runs)] == owner[window - 1 :]) if len(runs) else np.empty(0, np.int64)
         yield first, origins, starts, owner, begin, runs[begin]
 

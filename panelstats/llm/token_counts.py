@@ -26,7 +26,7 @@ def tokens_by_field(ends: np.ndarray, fields: np.ndarray, rule: str = "first") -
     token that crosses a boundary belongs to the field of its first byte, of its
     last byte, or of most of its bytes (the earlier one if equal), by ``rule``.
     """
-    starts = np.append(0, ends[:-1])
+    starts = np.append(0, ends[:-1])[: len(ends)]
     first, last = np.searchsorted(fields, starts, "right"), np.searchsorted(fields, ends - 1, "right")
     if rule == "most":
         own, most = first.copy(), np.zeros(len(ends), np.int64)
@@ -40,11 +40,11 @@ def tokens_by_field(ends: np.ndarray, fields: np.ndarray, rule: str = "first") -
     return np.bincount(own, minlength=len(fields))
 
 
-def count_tokens(docs: DataFrame, fields: dict[str, Column], ranks: bytes, rule: str = "first", id_col: str = "doc_id") -> DataFrame:
+def count_tokens(docs: DataFrame, fields: dict[str, Column], ranks: bytes, rule: str = "first", id_col: str = "doc_id", separator: str = "\n") -> DataFrame:
     """Per document: id, ``n_tokens``, and ``tokens_<field>`` for each field.
 
-    Fields are joined in order, a line break between them, and encoded as one
-    text; the break belongs to the field before it.  ``rule`` is one of
+    Fields are joined in order, ``separator`` between them, and encoded as one
+    text; the separator belongs to the field before it.  ``rule`` is one of
     ``RULES``; ``tokens_by_field`` explains them.  The counts of the fields add
     up to ``n_tokens``.  A NULL field counts as empty.  Rows with the same
     id stay separate.  An empty table gives an empty result.
@@ -59,7 +59,7 @@ def count_tokens(docs: DataFrame, fields: dict[str, Column], ranks: bytes, rule:
         for batch in batches:
             counts = np.zeros((len(batch), len(names)), np.int64)
             for i, values in enumerate(zip(*(batch[f"field_{k}"].to_pylist() for k in range(len(names))), strict=True)):
-                parts = [value + "\n" for value in values[:-1]] + [values[-1]]
+                parts = [value + separator for value in values[:-1]] + [values[-1]]
                 _, ends = encoder.encode("".join(parts))
                 counts[i] = tokens_by_field(ends, np.cumsum([len(p.encode()) for p in parts]), rule)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts.sum(axis=1)), *map(pa.array, counts.T.copy())], names=["id", "n_tokens", *names])

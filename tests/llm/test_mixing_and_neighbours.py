@@ -82,3 +82,21 @@ def test_few_or_no_vectors(spark):
     found = nearest_neighbours(frame, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 0.5)]
     assert nearest_neighbours(frame.where("false"), F.lit(True)).collect() == []
+
+
+def test_tight_clusters_still_give_all_neighbours(spark):
+    """Many clusters of hundreds of rows, and some of a few rows that a small leaf holds."""
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(40, 8)) * 5
+    sizes = [3] * 15 + [100] * 25
+    vectors = np.concatenate([c + random.normal(scale=1e-3, size=(n, 8)) for c, n in zip(centres, sizes, strict=True)])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = nearest_neighbours(frame, F.col("vec_id") < 60).groupBy("query_id").count().collect()
+    assert {r["count"] for r in found} == {20} and len(found) == 60
+
+
+def test_each_pass_has_its_own_order(sources):
+    mixed = mix_sources(sources, repeat_limit=2.0)
+    orders = [[r.doc_id for r in mixed.where(f"pass = {n} AND source = 'small'").orderBy("place").collect()] for n in (1, 2)]
+    assert len(orders[0]) == 60 and len(set(orders[0]) & set(orders[1])) > 40
+    assert [i for i in orders[0] if i in set(orders[1])] != orders[1]

@@ -14,7 +14,7 @@ from panelstats.llm.substring_dedup import remove_repeated_passages
 from panelstats.llm.suffix_arrays import common_prefixes, suffix_array
 from panelstats.llm.suffix_dedup import remove_earlier_strings
 
-from .conftest import WORD, by_id
+from .conftest import WORD, by_id, prose
 
 
 @settings(max_examples=200, deadline=None)
@@ -104,3 +104,12 @@ def test_rows_that_repeat_or_lack_an_id(spark):
 @pytest.mark.parametrize("operator", [remove_earlier_strings, remove_repeated_passages, near_duplicates])
 def test_empty_table(no_documents, operator):
     assert operator(no_documents).collect() == []
+
+
+def test_long_words_with_equal_polynomials_differ(spark):
+    """Thue-Morse strings of 1,024 letters and their complements agree under any polynomial modulo 2^64."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rest = prose(77, 34)
+    docs = spark.createDataFrame([(1, f"{word} {rest}"), (2, f"{other} {rest}")], "doc_id bigint, text string")
+    assert {r.n_removed for r in remove_repeated_passages(docs).collect()} == {0}

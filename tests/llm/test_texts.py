@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelstats.llm import bpe, chat, quality_model, quality_rules, token_counts
+from panelstats.llm.queries import field_token_counts
 from panelstats.llm.token_spans import SpanEncoder, read_ranks
 
 from .conftest import WORD, by_id, prose
@@ -140,3 +141,37 @@ def test_quality_of_held_out_documents(spark):
 
 def test_vocabulary_folder_is_an_argument():
     assert bpe.vocabulary_path("/some/where") == os.path.join("/some/where", bpe.VOCABULARY)
+
+
+def test_very_long_white_space_is_encoded():
+    encoder = SpanEncoder(read_ranks(), ("<|end|>",))
+    for space in (" ", "\n", "\t", " \n\u3000"):
+        # short enough for one step, and then the same text cut at the long run
+        text = f"one{space * 10_000}two  three{space * 12_000}<|end|>{space * 11_000}"
+        want = encoder.encoding.encode(text, allowed_special="all")
+        ids, ends = encoder.encode(text)
+        assert ids.tolist() == want and ends[-1] == len(text.encode())
+        assert encoder.encode(space * 1_000_000 + "x")[1][-1] == len(space.encode()) * 1_000_000 + 1
+
+
+def test_fields_without_separator(spark):
+    docs = spark.createDataFrame([(1, "one", None), (2, "one", " two"), (3, None, "")], "doc_id int, a string, b string")
+    found = token_counts.count_tokens(docs, {"a": F.col("a"), "b": F.col("b")}, read_ranks(), separator="")
+    assert {i: (r.n_tokens, r.tokens_a, r.tokens_b) for i, r in by_id(found).items()} == {1: (1, 1, 0), 2: (2, 1, 1), 3: (0, 0, 0)}
+
+
+def test_counted_tokens_are_those_of_the_whole_text(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    encoding = SpanEncoder(read_ranks()).encoding
+    found = by_id(field_token_counts(spark, small_dir))
+    for r in docs.collect():
+        title = r.text.split("\n")[0] if r.text else ""
+        assert found[r.doc_id].n_tokens == len(encoding.encode_ordinary(f"{r.source}\n{r.text}"))
+        assert found[r.doc_id].tokens_body > 0 or len(title) >= len(r.text) - 1
+
+
+def test_labels_of_absent_documents_teach_nothing(spark):
+    docs = spark.createDataFrame([(i, "some words here") for i in range(5)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100, 120)] + [(0, 0)], "doc_id bigint, quality int")
+    scores = {r.score for r in quality_model.score_quality(docs, quality_model.learn_quality(docs, labels)).collect()}
+    assert scores == {0.5}
