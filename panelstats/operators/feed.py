@@ -42,9 +42,13 @@ def is_usable() -> Column:
     Written this way the null and range tests reach the Parquet scan as
     pushed filters.
     """
+    return F.col("geo_id").isNotNull() & is_usable_count()
+
+
+def is_usable_count() -> Column:
+    """The rules for a row's counts and date alone; it may not be assigned to a county."""
     return (
-        F.col("geo_id").isNotNull()
-        & F.col("confirmed_cases").isNotNull()
+        F.col("confirmed_cases").isNotNull()
         & (F.col("confirmed_cases") >= 0)
         & (F.col("deaths").isNull() | (F.col("deaths") >= 0))
         & (F.col("date") <= utc_date("loaded_at"))

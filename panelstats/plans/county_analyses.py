@@ -295,7 +295,7 @@ def county_peak_month(current: DataFrame) -> DataFrame:
     )
 
 
-def _with_skipped_days(df: DataFrame, key: str) -> DataFrame:
+def with_skipped_days(df: DataFrame, key: str) -> DataFrame:
     """Repeat each reported row, dated ``_reported``, on the skipped days up to the next one."""
     following = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
     last = df.withColumn("_last", F.coalesce(F.date_sub(following, 1), F.col("date"))).withColumnRenamed("date", "_reported")
@@ -310,7 +310,7 @@ def county_seven_day_average(current: DataFrame) -> DataFrame:
     the county's first report.  Corrections are not clipped.
     """
     w = Window.partitionBy(COUNTY).orderBy("date")
-    carried = _with_skipped_days(current.select(COUNTY, "date", "confirmed_cases"), COUNTY)
+    carried = with_skipped_days(current.select(COUNTY, "date", "confirmed_cases"), COUNTY)
     avg = (F.col("confirmed_cases") - F.lag("confirmed_cases", 7).over(w)) / F.lit(7.0)
     return carried.select(COUNTY, "date", "confirmed_cases", avg.alias("new_cases_7d_avg"))
 
@@ -565,7 +565,7 @@ def county_reporting_coverage(current: DataFrame) -> DataFrame:
         F.count_if("_first").alias("_new"), F.count(F.lit(1)).alias("_reporting")
     )
     started = F.sum("_new").over(Window.partitionBy("state_name").orderBy("date"))
-    days = _with_skipped_days(per_day.withColumn("counties_started", started), "state_name")
+    days = with_skipped_days(per_day.withColumn("counties_started", started), "state_name")
     reporting = F.when(F.col("date") == F.col("_reported"), F.col("_reporting")).otherwise(0)
     out = days.select("state_name", "date", "counties_started", reporting.cast("long").alias("counties_reporting"))
     return out.withColumn("coverage", safe_divide("counties_reporting", "counties_started"))

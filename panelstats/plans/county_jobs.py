@@ -41,7 +41,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.county_daily(spark, data_dir)
 
 
-def _current(spark: SparkSession, data_dir: str, labels: Sequence[str] = feed_ops.LABELS) -> DataFrame:
+def _current(spark: SparkSession, data_dir: str, labels: Sequence[str] = ("state_name",)) -> DataFrame:
+    """Current rows with the labels that a report returns; labels are long."""
     return feed_ops.current_rows(_feed(spark, data_dir), labels)
 
 
@@ -89,7 +90,7 @@ def upsert_current(current: DataFrame, path: str) -> DataFrame:
 def county_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every county and date, upserted into the current table."""
     path = os.path.join(job_dir(spark, data_dir, "county_current_snapshot"), "current")
-    return upsert_current(_current(spark, data_dir), path)
+    return upsert_current(_current(spark, data_dir, feed_ops.LABELS), path)
 
 
 def upsert_population(population: DataFrame, path: str) -> DataFrame:
@@ -215,11 +216,11 @@ def county_cases_per_death(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_correction_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.county_correction_days(_current(spark, data_dir))
+    return ca.county_correction_days(_current(spark, data_dir, labels=()))
 
 
 def county_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.county_gap_report(_current(spark, data_dir))
+    return ca.county_gap_report(_current(spark, data_dir, labels=()))
 
 
 def county_monthly_high(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,11 +265,11 @@ def county_seven_day_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_median_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.outlier_median_replacement(_current(spark, data_dir))
+    return ca.outlier_median_replacement(_current(spark, data_dir, labels=()))
 
 
 def approx_delta_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.approx_delta_quantiles(_current(spark, data_dir))
+    return ca.approx_delta_quantiles(_current(spark, data_dir, labels=()))
 
 
 def approx_state_month_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,20 +277,20 @@ def approx_state_month_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def iqr_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.iqr_outlier_days(_current(spark, data_dir))
+    return ca.iqr_outlier_days(_current(spark, data_dir, labels=()))
 
 
 def monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.monotone_repair(_current(spark, data_dir))
+    return ca.monotone_repair(_current(spark, data_dir, labels=()))
 
 
 def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.iterative_outlier_trim(_current(spark, data_dir))
+    return ca.iterative_outlier_trim(_current(spark, data_dir, labels=()))
 
 
 def county_rolling_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case changes scored against each county's previous 28 days."""
-    return ca.county_rolling_zscores(_current(spark, data_dir))
+    return ca.county_rolling_zscores(_current(spark, data_dir, labels=()))
 
 
 def learned_expected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +390,7 @@ def county_analysis_run(spark: SparkSession, data_dir: str, stop_after: int | No
 
     steps = [
         ("county_feed_validate", lambda: validate_feed(_feed(spark, data_dir), os.path.join(out, "county_feed_validate"))),
-        ("county_current_snapshot", lambda: upsert_current(_current(spark, data_dir), current_path)),
+        ("county_current_snapshot", lambda: upsert_current(_current(spark, data_dir, feed_ops.LABELS), current_path)),
         ("county_population_current", lambda: upsert_population(_population(spark, data_dir), population_path)),
         ("county_daily_zscores", lambda: write_table(ca.county_daily_zscores(current()), os.path.join(out, "county_daily_zscores"))),
         ("county_monthly_new_counts", lambda: write_table(ca.county_monthly_new_counts(current()), os.path.join(out, "county_monthly_new_counts"))),

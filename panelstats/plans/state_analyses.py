@@ -162,6 +162,25 @@ def monthly_deaths_all_states(panel: DataFrame) -> DataFrame:
     )
 
 
+def death_seasons(panel: DataFrame) -> DataFrame:
+    """Monthly deaths split into a yearly trend, the season's factor and what remains.
+
+    The trend is an average over a year around the month, with half of both end
+    months, so that each calendar month weighs the same; it needs all 13 months.  The season
+    is the mean of deaths over trend in the same calendar month of all years.
+    """
+    monthly = monthly_deaths_all_states(panel)
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    around = Window.partitionBy(KEY).orderBy("_month")
+    year, inner = around.rangeBetween(-6, 6), around.rangeBetween(-5, 5)
+    twice = F.sum("deaths_day").over(year) + F.sum("deaths_day").over(inner)
+    trend = F.when(F.count("*").over(year) == 13, twice / 24)
+    parts = monthly.withColumn("_month", number).withColumn("trend", trend)
+    ratio = F.when(F.col("trend") > 0, safe_divide("deaths_day", "trend"))
+    parts = parts.withColumn("season", F.avg(ratio).over(Window.partitionBy(KEY, F.col("_month") % 12)))
+    return parts.select(KEY, "month", "deaths_day", "trend", "season", safe_divide("deaths_day", F.col("trend") * F.col("season")).alias("remainder"))
+
+
 def monthly_deaths(panel: DataFrame) -> DataFrame:
     """One state's monthly deaths; ``panel`` holds that state's rows."""
     return monthly_deaths_all_states(panel).select("month", "deaths_day")

@@ -312,6 +312,11 @@ def state_case_death_lag(spark: SparkSession, data_dir: str, longest: int = 42)
     return sa.case_death_lag(_panel(spark, data_dir), longest)
 
 
+def state_death_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether deaths follow the seasons, per state; written as a table."""
+    return _save(spark, data_dir, "state_death_seasons", sa.death_seasons(_panel(spark, data_dir)))
+
+
 # --- the whole state analysis ---------------------------------------------------------
 
 RUN_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
