@@ -18,6 +18,8 @@ from panelstats.session import ensure_checkpoint_dir
 
 #: Letters, digits and all characters beyond ASCII, after A-Z became a-z.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same words before A-Z became a-z.
+_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW, GRAM = 10, 4
 #: Hashes or windows of items up to which they are sent to every task (about 100 MB).
 FEW = 1_000_000
@@ -147,7 +149,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         return F.struct((so_far["hit"] + new).alias("hit"), F.greatest(so_far["end"], span["stop"]).alias("end"))
 
     hits = by_doc.select("_id", "_text", F.aggregate("spans", none, covered, lambda s: s["hit"]).alias("n_hit"), "items")
-    counted = docs.select(*key, F.coalesce(F.regexp_count(lowered(text), F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words")).alias("d")
+    counted = docs.select(*key, F.coalesce(F.regexp_count(text, F.lit(_ANY_CASE)), F.lit(0)).cast("bigint").alias("n_words")).alias("d")
     same = F.col("d._id").eqNullSafe(F.col("h._id")) & (F.col("d._text") == F.col("h._text"))
     return counted.join(hits.alias("h"), same, "left").select(
         F.col("d._id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")

@@ -26,7 +26,7 @@ BRANCHES = 8
 LEAF = 100
 RECALL = 0.97
 #: Rows of neighbouring leaves that are searched together, and queries that search them at once.
-GROUP_ROWS, GROUP_QUERIES = 5_000, 2_000
+GROUP_ROWS, GROUP_QUERIES = 8_000, 8_000
 
 
 class KMeansTree:
