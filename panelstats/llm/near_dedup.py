@@ -201,3 +201,13 @@ def _links_in_open_buckets(members: DataFrame, forest: DataFrame, sketches: Data
     dealt = labelled.join(opened, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
     return dealt.join(sketches, "id").join(texts, "id").groupBy("bucket", "low", "high").applyInArrow(links_across, "a bigint, b bigint")
+
+
+def rows_once(docs: DataFrame) -> DataFrame:
+    """Documents without repeated rows; only rows whose id repeats are compared."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("__repeated"))
+    if repeated.isEmpty():
+        return docs
+    same = F.col("doc_id").eqNullSafe(F.col("__repeated"))
+    copies = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, same, "left_anti").unionByName(copies)
