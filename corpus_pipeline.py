@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelstats.llm import bpe, mixing, near_dedup, quality_model, substring_dedup
 from panelstats.session import shared_root
+from panelstats.sources.sinks import delete_written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,16 +27,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     take them for repeated passages and cut them all.
     """
     dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return _rows_once(docs).join(dropped, "doc_id", "left_anti").select(docs.columns)
-
-
-def _rows_once(docs: DataFrame) -> DataFrame:
-    """Documents without repeated rows; only rows whose id repeats are compared."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("__repeated"))
-    if repeated.isEmpty():
-        return docs
-    same = F.col("doc_id").eqNullSafe(F.col("__repeated"))
-    return docs.join(repeated, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return near_dedup.rows_once(docs).join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder.
 
     Each stage's result is written to the shared folder and read again, so a later
-    stage never repeats an earlier one when executors are lost.
+    stage never repeats an earlier one when executors are lost.  Once the next stage is
+    written it is deleted; the last result stays.
     """
     folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -75,4 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            delete_written(spark, f"{folder}/{number - 1}")
     return docs

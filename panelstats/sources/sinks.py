@@ -34,6 +34,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def delete_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for one that the caller wrote in the same run."""
+    fs, folder = _jvm_fs(spark, path)
+    fs.delete(folder, True)
+
+
 def cluster_for_write(df: DataFrame, *cols: str) -> DataFrame:
     """Group rows by ``cols`` ahead of a write partitioned by them.
 
@@ -149,8 +155,7 @@ def merge_partitions(
             merged = merge(stored.select(*columns), updates)
             cluster_for_write(merged, partition_col).write.mode("overwrite").parquet(pending)
             _replace_partitions(spark.read.schema(updates.schema).parquet(pending), path, partition_col)
-            fs, folder = _jvm_fs(spark, pending)
-            fs.delete(folder, True)  # written just now
+            delete_written(spark, pending)
     finally:
         updates.unpersist()
     return spark.read.schema(updates.schema).parquet(path).select(*columns)
