@@ -1,15 +1,16 @@
-"""Suffix arrays of byte strings by induced sorting, and permuted common prefixes.
+"""Suffix arrays by induced sorting, and permuted common prefixes.
 
 Numpy does the work on whole buckets at a time: all suffixes that a bucket
-induces are placed together, so a pass takes a few steps per byte value instead
-of one per suffix.
+induces are placed together, and so are those of neighbouring buckets that
+induce nothing into each other.  A pass takes a few steps per group of buckets
+instead of one per suffix.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from panelstats.llm.hashing import word_hashes
+from panelstats.llm.hashing import mixed, word_hashes
 
 
 def smaller_than_next(text: np.ndarray) -> np.ndarray:
@@ -20,7 +21,7 @@ def smaller_than_next(text: np.ndarray) -> np.ndarray:
     n = len(text)
     change = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
     run_end = np.repeat(change, np.diff(change, prepend=-1))
-    after = np.append(text[1:].astype(np.int16), -1)
+    after = np.append(text[1:].astype(np.int64), -1)
     return text < after[run_end]
 
 
@@ -30,48 +31,60 @@ def leftmost_smaller(smaller: np.ndarray) -> np.ndarray:
 
 
 class _Buckets:
-    """Where the suffixes of each first byte lie in a suffix array."""
+    """Where the suffixes of each first symbol lie in a suffix array."""
 
     def __init__(self, text: np.ndarray, smaller: np.ndarray) -> None:
         self.text, self.smaller = text, smaller
-        sizes = np.bincount(text, minlength=256)
+        sizes = np.bincount(text)
         self.ends = np.cumsum(sizes)
         self.heads = self.ends - sizes
-        self.values = np.flatnonzero(sizes)
+        # the nearest bucket that a bucket's suffixes induce others into, upwards and downwards
+        n, before, after = len(sizes), text[:-1].astype(np.int64), text[1:]
+        above, below = np.full(n, n), np.full(n, -1)
+        np.minimum.at(above, after[~smaller[:-1]], before[~smaller[:-1]])
+        np.maximum.at(below, after[smaller[:-1]], before[smaller[:-1]])
+        self.upwards = _steps(above)
+        self.downwards = [(n - high, n - low) for low, high in _steps(n - 1 - below[::-1])]
 
     def induced(self, leftmost: np.ndarray) -> np.ndarray:
         """All suffixes in order, from the leftmost-smaller ones in order."""
-        text, smaller = self.text, self.smaller
+        text, smaller, heads, ends = self.text, self.smaller, self.heads, self.ends
         order = np.full(len(text), -1, np.int32)
-        firsts = text[leftmost]
-        seeds = np.split(leftmost[np.argsort(firsts, kind="stable")], np.cumsum(np.bincount(firsts, minlength=256))[:-1])
+        seeds = ends.copy()
+        self._place(order, seeds, leftmost[::-1], -1)
 
-        free = self.heads.copy()
+        free = heads.copy()
 
         def forward(found: np.ndarray) -> None:
             before = found[found > 0] - 1
             self._place(order, free, before[~smaller[before]], 1)
 
         self._place(order, free, np.array([len(text) - 1]), 1)
-        for value in self.values:
-            at = self.heads[value]
-            while at < free[value]:
-                at, low = free[value], at
-                forward(order[low:at])
-            forward(seeds[value])
-
-        larger_end, free = free, self.ends.copy()
+        for low, high in self.upwards:
+            if high - low > 1:
+                forward(order[heads[low] : ends[high - 1]])
+                continue
+            at = heads[low]
+            while at < free[low]:
+                at, start = free[low], at
+                forward(order[start:at])
+            forward(order[seeds[low] : ends[low]])
+
+        larger_end, free = free, ends.copy()
 
         def backward(found: np.ndarray) -> None:
             before = found[found > 0] - 1
             self._place(order, free, before[smaller[before]], -1)
 
-        for value in self.values[::-1]:
-            at = self.ends[value]
-            while at > free[value]:
-                at, high = free[value], at
-                backward(order[at:high][::-1])
-            backward(order[self.heads[value] : larger_end[value]][::-1])
+        for low, high in self.downwards:
+            if high - low > 1:
+                backward(order[heads[low] : ends[high - 1]][::-1])
+                continue
+            at = ends[low]
+            while at > free[low]:
+                at, stop = free[low], at
+                backward(order[at:stop][::-1])
+            backward(order[heads[low] : larger_end[low]][::-1])
         return order
 
     def _place(self, order: np.ndarray, free: np.ndarray, found: np.ndarray, step: int) -> None:
@@ -80,19 +93,40 @@ class _Buckets:
             return
         values = self.text[found]
         by_value = np.argsort(values, kind="stable")
-        sizes = np.bincount(values, minlength=256)
         values = values[by_value]
-        rank = np.arange(len(found)) - (np.cumsum(sizes) - sizes)[values]
+        edge = np.ones(len(found) + 1, bool)
+        np.not_equal(values[1:], values[:-1], out=edge[1:-1])
+        limits = np.flatnonzero(edge)
+        first, sizes = limits[:-1], limits[1:] - limits[:-1]
+        rank = np.arange(len(found)) - first.repeat(sizes)
         order[free[values] + rank if step > 0 else free[values] - 1 - rank] = found[by_value]
-        free += step * sizes
+        free[values[first]] += step * sizes
+
+
+def _steps(nearest: np.ndarray) -> list[tuple[int, int]]:
+    """Split buckets into runs that induce nothing into themselves, or single buckets.
+
+    ``nearest`` holds the first bucket, its own or a later one, that each induces into.
+    """
+    steps, low, limit = [], 0, len(nearest)
+    for value, reached in enumerate(nearest.tolist()):
+        if value > low and (value == limit or reached == value):
+            steps.append((low, value))
+            low, limit = value, len(nearest)
+        if reached == value:
+            steps.append((value, value + 1))
+            low = value + 1
+        else:
+            limit = min(limit, reached)
+    return [*steps, (low, len(nearest))] if low < len(nearest) else steps
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start of every suffix of a byte string, in order.
+    """Start of every suffix of a string of small whole numbers, such as bytes, in order.
 
     Induced sorting puts the substrings between leftmost-smaller suffixes in
-    order, which names them; the string of names is sorted in turn, and its order
-    induces that of all suffixes.
+    order, which names them.  Unless all names differ, the string of names, at most
+    half as long, is sorted in the same way, and its order induces that of all suffixes.
     """
     if not len(text):
         return np.empty(0, np.int32)
@@ -101,41 +135,20 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     buckets = _Buckets(text, smaller)
     if len(leftmost) > 1:
         stop = np.append(leftmost[1:] + 1, len(text))
-        content = word_hashes(text, leftmost, stop)
+        content = word_hashes(text, leftmost, stop, mixed(np.arange(1, int(text.max()) + 2, dtype=np.uint64)))
         which = np.full(len(text), -1, np.int32)
         which[leftmost] = np.arange(len(leftmost))
         order = which[buckets.induced(leftmost)]
         order = order[order >= 0]
-        names = np.empty(len(leftmost), np.int64)
-        names[order] = np.cumsum(np.diff(content[order], prepend=content[order[0]]) != 0)
-        # the last substring ends with the text, so it equals no other
-        leftmost = leftmost[sorted_names(names)]
+        in_turn = np.cumsum(np.diff(content[order], prepend=content[order[0]]) != 0)
+        if in_turn[-1] < len(order) - 1:
+            names = np.empty(len(order), np.min_scalar_type(in_turn[-1]))
+            names[order] = in_turn
+            order = suffix_array(names)
+        leftmost = leftmost[order]
     return buckets.induced(leftmost)
 
 
-def sorted_names(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a string of names.
-
-    Names have too many values for buckets, so each round ranks suffixes by
-    twice as many names until all differ.
-    """
-    rank, width = names, 1
-    while True:
-        after = np.zeros(len(rank), np.int64)
-        after[:-width] = rank[width:] + 1
-        pairs = (rank << 32) + after
-        order = np.argsort(pairs, kind="stable")
-        in_turn = pairs[order]
-        new = np.cumsum(np.diff(in_turn, prepend=in_turn[0]) != 0)
-        if new[-1] == len(rank) - 1:
-            return order
-        rank = np.empty_like(rank)
-        rank[order] = new
-        width *= 2
-        if width >= len(rank):
-            return order
-
-
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Per suffix in text order: the bytes it shares with the one before it in order.
 

@@ -31,6 +31,14 @@ def test_suffix_array_and_common_prefixes(text):
         assert shared[b] == n
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(0, 400), min_size=1, max_size=60), st.integers(1, 4))
+def test_suffix_array_of_many_symbols(numbers, repeats):
+    numbers *= repeats
+    order = suffix_array(np.array(numbers, np.uint16))
+    assert order.tolist() == sorted(range(len(numbers)), key=lambda i: numbers[i:])
+
+
 def test_earlier_strings_are_removed(documents, texts):
     found = by_id(remove_earlier_strings(documents))
     seen = set()
