@@ -41,10 +41,9 @@ def in_order(table: pa.Table, id_col: str, text_col: str) -> tuple[pa.Table, lis
     return table, table[text_col].cast(pa.binary()).to_pylist()
 
 
-def ranges(distinct: np.ndarray, parts: int) -> np.ndarray:
-    """Where each of ``parts`` equal hash ranges begins in sorted hashes, and the end."""
-    lows = [-(-(i << 64) // parts) for i in range(parts)]
-    return np.append(np.searchsorted(distinct, np.array(lows, np.uint64)), len(distinct))
+def range_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal hash ranges each hash lies in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
 def shared_hashes(blocks: DataFrame, distinct_of: Callable[[pa.Table], np.ndarray], parts: int) -> DataFrame:
@@ -57,13 +56,12 @@ def shared_hashes(blocks: DataFrame, distinct_of: Callable[[pa.Table], np.ndarra
     def packed(table: pa.Table) -> pa.Table:
         block = table[BLOCK][0].as_py()
         distinct = distinct_of(table)
-        edges = ranges(distinct, parts)
-        filled = np.flatnonzero(np.diff(edges))
+        filled, edges = np.unique(range_of(distinct, parts), return_index=True)
         return pa.table(
             {
                 BLOCK: pa.array(np.full(len(filled), block, np.int32)),
-                "part": pa.array(filled.astype(np.int32)),
-                "hashes": pa.array([distinct[edges[i] : edges[i + 1]].tobytes() for i in filled], pa.binary()),
+                "part": pa.array(filled),
+                "hashes": pa.array([own.tobytes() for own in np.split(distinct, edges[1:])][: len(filled)], pa.binary()),
             }
         )
 
@@ -87,10 +85,11 @@ def _in_two_blocks(table: pa.Table) -> pa.Table:
 
 def flags_of(distinct: np.ndarray, flags: pa.Table, parts: int) -> np.ndarray:
     """A block's rows of ``shared_hashes`` as one flag per distinct hash."""
-    edges = ranges(distinct, parts)
+    part = flags["part"].to_numpy()
+    own = range_of(distinct, parts)
     shared = np.zeros(len(distinct), bool)
-    for part, bits in zip(flags["part"].to_pylist(), flags["flags"].to_pylist(), strict=True):
-        low, high = edges[part], edges[part + 1]
+    limits = zip(np.searchsorted(own, part), np.searchsorted(own, part, "right"), strict=True)
+    for (low, high), bits in zip(limits, flags["flags"].to_pylist(), strict=True):
         shared[low:high] = np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low)
     return shared
 

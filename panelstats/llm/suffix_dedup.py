@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.llm.exchange import BLOCK, FLAGS, block_count, flags_of, in_blocks, in_order, ranges, replaced, shared_hashes, with_columns
+from panelstats.llm.exchange import BLOCK, FLAGS, block_count, flags_of, in_blocks, in_order, range_of, replaced, shared_hashes, with_columns
 from panelstats.llm.hashing import BYTE_GAP, _sliding, blocks, byte_symbols, mixed, run_hashes, word_hashes
 from panelstats.llm.substring_dedup import covered
 from panelstats.llm.suffix_arrays import common_prefixes, suffix_array
@@ -74,10 +74,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = LENGTH, id_col: str =
         found = Stretches(*(x[(flags_of(distinct, flags, parts) | (count > 1))[place]] for x in found))
         first = np.zeros(len(found.digests), bool)
         first[np.unique(found.digests, return_index=True)[1]] = True
-        order = np.argsort(found.anchors, kind="stable")
-        part = np.empty(len(order), np.int64)
-        part[order] = np.repeat(np.arange(parts), np.diff(ranges(found.anchors[order], parts)))
-        return found, first, part
+        return found, first, range_of(found.anchors, parts)
 
     def deal(table: pa.Table, flags: pa.Table) -> pa.Table:
         table, texts = in_order(table, id_col, text_col)
