@@ -122,6 +122,22 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(own, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a bigint, b bigint")
 
 
+def with_partners(group: pa.Table) -> pa.Table:
+    """Members of a bucket whose odd sketch is close to that of a member of another component.
+
+    Rows have bucket, low, high, id, component and sketch.  Only these members'
+    texts need to be fetched, and there is at most one row for each of them.
+    """
+    _, label, sizes = np.unique(group["component"].to_numpy(), return_inverse=True, return_counts=True)
+    sketch = np.array(group["sketch"].to_pylist(), np.int64).view(np.uint64)
+    close = np.zeros(len(label), bool)
+    for i in np.flatnonzero(label != sizes.argmax()):
+        near = (np.bitwise_count(sketch ^ sketch[i]).sum(axis=1) <= MOST_BITS) & (label != label[i])
+        close |= near
+        close[i] |= near.any()
+    return group.filter(pa.array(close))
+
+
 def links_across(group: pa.Table) -> pa.Table:
     """Links that join separate groups of one bucket, at most one fewer than its members.
 
@@ -200,7 +216,9 @@ def _links_in_open_buckets(members: DataFrame, forest: DataFrame, sketches: Data
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
     dealt = labelled.join(opened, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
-    return dealt.join(sketches, "id").join(texts, "id").groupBy("bucket", "low", "high").applyInArrow(links_across, "a bigint, b bigint")
+    place = ["bucket", "low", "high"]
+    close = dealt.join(sketches, "id").groupBy(place).applyInArrow(with_partners, "bucket bigint, low int, high int, id bigint, component bigint, sketch array<bigint>")
+    return close.join(texts, "id").groupBy(place).applyInArrow(links_across, "a bigint, b bigint")
 
 
 def rows_once(docs: DataFrame) -> DataFrame:
