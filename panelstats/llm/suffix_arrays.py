@@ -142,13 +142,28 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         order = order[order >= 0]
         in_turn = np.cumsum(np.diff(content[order], prepend=content[order[0]]) != 0)
         if in_turn[-1] < len(order) - 1:
-            names = np.empty(len(order), np.min_scalar_type(in_turn[-1]))
+            names = np.empty(len(order), np.int64)
             names[order] = in_turn
-            order = suffix_array(names)
+            order = _order_of_names(names, order)
         leftmost = leftmost[order]
     return buckets.induced(leftmost)
 
 
+def _order_of_names(names: np.ndarray, by_name: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of a string of names, from their order by first name.
+
+    No comparison goes beyond a name that occurs once, so only repeated names
+    and those right after them are sorted; the others have their place already.
+    """
+    open_names = np.bincount(names)[names] > 1
+    open_names[1:] |= open_names[:-1].copy()
+    left = np.flatnonzero(open_names)
+    found, text = np.unique(names[left], return_inverse=True)
+    order = by_name.copy()
+    order[open_names[by_name]] = left[suffix_array(text.astype(np.min_scalar_type(len(found))))]
+    return order
+
+
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Per suffix in text order: the bytes it shares with the one before it in order.
 
