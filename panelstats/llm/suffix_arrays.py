@@ -89,9 +89,12 @@ class _Buckets:
 
     def _place(self, order: np.ndarray, free: np.ndarray, found: np.ndarray, step: int) -> None:
         """Put suffixes into their buckets in turn, upwards or downwards."""
-        if not len(found):
-            return
         values = self.text[found]
+        if len(found) < 8:  # as most steps through runs of one symbol are; arrays would cost more
+            for suffix, value in zip(found.tolist(), values.tolist(), strict=True):
+                order[free[value] - (step < 0)] = suffix
+                free[value] += step
+            return
         by_value = np.argsort(values, kind="stable")
         values = values[by_value]
         edge = np.ones(len(found) + 1, bool)
