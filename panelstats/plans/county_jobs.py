@@ -46,6 +46,21 @@ def _current(spark: SparkSession, data_dir: str, labels: Sequence[str] = ("state
     return feed_ops.current_rows(_feed(spark, data_dir), labels)
 
 
+#: Bytes of the stored feed whose series one task works on, about 350,000 rows.
+SERIES_BYTES = 4 << 20
+
+
+def current_series(spark: SparkSession, data_dir: str, labels: Sequence[str] = ()) -> DataFrame:
+    """Current rows dealt out by county, for reports that sort its series several times.
+
+    The number of partitions follows the size of the feed, so a larger feed gives
+    more tasks and not larger ones.  Windows by county need no further shuffle.
+    """
+    size = tables.stored_bytes(spark, data_dir, tables.COUNTY_DAILY)
+    parts = max(spark.sparkContext.defaultParallelism, size // SERIES_BYTES)
+    return _current(spark, data_dir, labels).repartition(parts, "geo_id")
+
+
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.population_current(tables.county_population(spark, data_dir))
 
@@ -204,7 +219,7 @@ def county_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.county_extreme_days(_current(spark, data_dir))
+    return ca.county_extreme_days(current_series(spark, data_dir, ("state_name",)))
 
 
 def county_anomaly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

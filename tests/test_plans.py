@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelstats.operators import feed as feed_ops
 from panelstats.plans import county_analyses as ca
 from panelstats.plans import state_analyses as sa
-from panelstats.plans import state_jobs
+from panelstats.plans import county_jobs, state_jobs
 from panelstats.sources import population, tables
 from panelstats.sources.sinks import cluster_for_write
 
@@ -87,3 +87,13 @@ def test_partitioned_writes_rebalance_rather_than_one_task_per_value(spark, smal
     feed = tables.county_daily(spark, small_dir).withColumn("month", F.date_format("date", "yyyy-MM"))
     text = plan(cluster_for_write(feed, "month"))
     assert "REBALANCE_PARTITIONS_BY_COL" in text
+
+
+def test_tasks_by_county_grow_in_number_with_the_feed(spark, small_dir, monkeypatch):
+    size = tables.stored_bytes(spark, small_dir, tables.COUNTY_DAILY)
+    monkeypatch.setattr(county_jobs, "SERIES_BYTES", size // 50)
+    reports = [
+        county_jobs.county_extreme_days,
+    ]
+    for report in reports:
+        assert re.search(r"hashpartitioning\(geo_id#\d+L, 5\d\), REPARTITION_BY_NUM", plan(report(spark, small_dir)))
