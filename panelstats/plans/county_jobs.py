@@ -309,7 +309,7 @@ def county_rolling_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_expected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.learned_expected_changes(_current(spark, data_dir))
+    return ca.learned_expected_changes(current_series(spark, data_dir, ("state_name",)))
 
 
 def state_rollup_from_counties(spark: SparkSession, data_dir: str) -> DataFrame:

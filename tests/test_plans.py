@@ -94,6 +94,7 @@ def test_tasks_by_county_grow_in_number_with_the_feed(spark, small_dir, monkeypa
     monkeypatch.setattr(county_jobs, "SERIES_BYTES", size // 50)
     reports = [
         county_jobs.county_extreme_days,
+        county_jobs.learned_expected_changes,
     ]
     for report in reports:
         assert re.search(r"hashpartitioning\(geo_id#\d+L, 5\d\), REPARTITION_BY_NUM", plan(report(spark, small_dir)))
