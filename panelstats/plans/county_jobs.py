@@ -305,7 +305,7 @@ def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_rolling_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case changes scored against each county's previous 28 days."""
-    return ca.county_rolling_zscores(_current(spark, data_dir, labels=()))
+    return ca.county_rolling_zscores(current_series(spark, data_dir))
 
 
 def learned_expected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
