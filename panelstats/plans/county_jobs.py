@@ -276,7 +276,7 @@ def county_peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_seven_day_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ca.county_seven_day_average(_current(spark, data_dir, labels=()))
+    return ca.county_seven_day_average(current_series(spark, data_dir))
 
 
 def outlier_median_replacement(spark: SparkSession, data_dir: str) -> DataFrame:

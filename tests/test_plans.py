@@ -96,6 +96,7 @@ def test_tasks_by_county_grow_in_number_with_the_feed(spark, small_dir, monkeypa
         county_jobs.county_extreme_days,
         county_jobs.learned_expected_changes,
         county_jobs.county_rolling_zscores,
+        county_jobs.county_seven_day_average,
     ]
     for report in reports:
         assert re.search(r"hashpartitioning\(geo_id#\d+L, 5\d\), REPARTITION_BY_NUM", plan(report(spark, small_dir)))
