@@ -11,6 +11,7 @@ from panelstats.functions.columns import clip_lower, month_label, month_start, s
 from panelstats.operators.feed import KEY, current_rows, is_usable, is_usable_count
 from panelstats.operators.series import add_deltas
 from panelstats.plans.county_analyses import population_current, with_skipped_days
+from panelstats.plans.county_jobs import current_series
 from panelstats.sources import tables
 
 COUNTY = "geo_id"
@@ -26,14 +27,15 @@ def _by_measure(rows: DataFrame, keep: list[str], values: dict[str, str]) -> Dat
 # --- outlier days and what speaks for or against them ------------------------------------
 
 
-def outlier_evidence(feed: DataFrame, deviations: float = 3.0) -> DataFrame:
+def outlier_evidence(feed: DataFrame, deviations: float = 3.0, current: DataFrame | None = None) -> DataFrame:
     """Changes far from their county's mean, with signs of a reporting error or a real surge.
 
     An error tends to be undone by ``next_change``, to follow a gap, to be delivered
     in several ``versions``, and to stand alone among the counties of its state; in a
-    surge, many of them are outliers on the same side that day.
+    surge, many of them are outliers on the same side that day.  ``current`` holds the
+    feed's current rows if they are at hand.
     """
-    current = current_rows(feed, labels=("state_name",)).select(*KEY, "state_name", *MEASURES)
+    current = (current or current_rows(feed, labels=("state_name",))).select(*KEY, "state_name", *MEASURES)
     gap = F.datediff("date", F.lag("date").over(Window.partitionBy(COUNTY).orderBy("date"))).alias("gap_days")
     changes = _by_measure(add_deltas(current, MEASURES, COUNTY).select("*", gap), [*KEY, "state_name", "gap_days"], {"change": "{}_day"})
     series = Window.partitionBy(COUNTY, "measure")
@@ -55,7 +57,7 @@ def outlier_evidence(feed: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 
 def county_outlier_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outlier_evidence(tables.county_daily(spark, data_dir))
+    return outlier_evidence(tables.county_daily(spark, data_dir), current=current_series(spark, data_dir, ("state_name",)))
 
 
 # --- reproduction numbers --------------------------------------------------------------------

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelstats.operators import feed as feed_ops
 from panelstats.plans import county_analyses as ca
 from panelstats.plans import state_analyses as sa
-from panelstats.plans import county_jobs, state_jobs
+from panelstats.plans import county_jobs, county_models, state_jobs
 from panelstats.sources import population, tables
 from panelstats.sources.sinks import cluster_for_write
 
@@ -97,6 +97,7 @@ def test_tasks_by_county_grow_in_number_with_the_feed(spark, small_dir, monkeypa
         county_jobs.learned_expected_changes,
         county_jobs.county_rolling_zscores,
         county_jobs.county_seven_day_average,
+        county_models.county_outlier_evidence,
     ]
     for report in reports:
         assert re.search(r"hashpartitioning\(geo_id#\d+L, 5\d\), REPARTITION_BY_NUM", plan(report(spark, small_dir)))
