@@ -116,7 +116,7 @@ def reproduction_numbers(current: DataFrame, days: int = 7) -> DataFrame:
 
 
 def county_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reproduction_numbers(current_rows(tables.county_daily(spark, data_dir), labels=()))
+    return reproduction_numbers(current_series(spark, data_dir))
 
 
 # --- death rates without chance --------------------------------------------------------------

@@ -98,6 +98,7 @@ def test_tasks_by_county_grow_in_number_with_the_feed(spark, small_dir, monkeypa
         county_jobs.county_rolling_zscores,
         county_jobs.county_seven_day_average,
         county_models.county_outlier_evidence,
+        county_models.county_reproduction_number,
     ]
     for report in reports:
         assert re.search(r"hashpartitioning\(geo_id#\d+L, 5\d\), REPARTITION_BY_NUM", plan(report(spark, small_dir)))
