@@ -123,3 +123,19 @@ def test_new_rows_of_a_key_replace_all_its_stored_rows(spark, scratch_dir):
     sinks.upsert(months(spark, [(1, 1, "a"), (1, 2, "a"), (2, 1, "a")]), path, ["id"], None, "month")
     found = sinks.upsert(months(spark, [(1, 7, "a")]), path, ["id"], None, "month")
     assert as_bag(found.collect()) == [(1, 7, "a"), (2, 1, "a")]
+
+
+def test_first_write_keeps_the_tasks_of_its_rows(spark, scratch_dir):
+    """Rows already spread over tasks are not shuffled again to be written by month."""
+    path = os.path.join(scratch_dir, "table")
+    rows = spark.range(0, 30, 1, 3).selectExpr("int(id) id", "1 version", "'a' month")
+    found = sinks.upsert(rows, path, ["id"], None, "month")
+    assert found.count() == 30
+    assert len([f for f in os.listdir(os.path.join(path, "month=a")) if f.endswith(".parquet")]) == 3
+
+
+def test_reduction_shuffles_each_column_once(spark):
+    rows = months(spark, [(1, 1, "a"), (1, 2, "b")])
+    found = sinks._reduce(rows, ["id"], ["version"], rows.columns)
+    assert found.collect() == [(1, 2, "b")]
+    assert re.search(r"partial_max\(struct\(version, version#\d+, month, month#\d+\)\)", plan(found))
