@@ -91,7 +91,7 @@ def county_feed_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current(current: DataFrame, path: str) -> DataFrame:
-    """Merge current rows into the county table keyed by ``geo_id, date``.
+    """Merge usable or current rows into the county table keyed by ``geo_id, date``.
 
     The table is partitioned by month, so a day's deliveries (late rows
     included) rewrite only the few months they touch.  A stored row is
@@ -186,7 +186,8 @@ def merge_delivery_days(
             .partitionBy("load_date")
             .parquet(quarantine)
         )
-        upsert_current(feed_ops.current_rows(batch), target)
+        # the merge reduces these rows together with the stored ones
+        upsert_current(feed_ops.accepted_rows(batch), target)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         spark.createDataFrame([(d, rows[d], now) for d in days], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
         made += 1

@@ -139,3 +139,11 @@ def test_reduction_shuffles_each_column_once(spark):
     found = sinks._reduce(rows, ["id"], ["version"], rows.columns)
     assert found.collect() == [(1, 2, "b")]
     assert re.search(r"partial_max\(struct\(version, version#\d+, month, month#\d+\)\)", plan(found))
+
+
+def test_delivery_days_are_reduced_once_with_the_stored_rows(spark, scratch_dir, monkeypatch):
+    merged = []
+    upsert = county_jobs.upsert_current
+    monkeypatch.setattr(county_jobs, "upsert_current", lambda rows, path: merged.append(plan(rows)) or upsert(rows, path))
+    county_jobs.merge_delivery_days(spark, all_rows(spark), scratch_dir, days_per_commit=128)
+    assert merged and not any("Exchange" in text for text in merged)
