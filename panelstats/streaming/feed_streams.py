@@ -115,11 +115,11 @@ def _with_batch(handle):
 
 
 def _merge_current(spark: SparkSession, batch: DataFrame, batch_id: int, layout: CountyStreamLayout) -> DataFrame:
-    """Quarantine the batch's rejected rows and upsert its current rows; return those rows."""
+    """Quarantine the batch's rejected rows and upsert its usable ones; return those, repeats included."""
     _quarantine(batch, batch_id, layout.quarantine)
-    changed = feed_ops.current_rows(batch)
-    upsert_current(changed, layout.current)
-    return changed
+    arrived = feed_ops.accepted_rows(batch)
+    upsert_current(arrived, layout.current)
+    return arrived
 
 
 def _current_table(spark: SparkSession, layout: CountyStreamLayout, months: list[str] | None = None) -> DataFrame:
@@ -136,11 +136,16 @@ def _months_of(days: DataFrame, day: str = "date") -> list[str]:
 
 
 def _merge_edges(spark: SparkSession, layout: CountyStreamLayout, months: list[str]) -> None:
-    """Keep each county's first and last row of a month, per state it was reported under."""
-    series = Window.partitionBy("state_name", "geo_id", "month").orderBy("date")
-    is_edge = F.lag(F.lit(True)).over(series).isNull() | F.lead(F.lit(True)).over(series).isNull()
-    rows = _current_table(spark, layout, months).withColumn("month", month_label("date"))
-    upsert(rows.withColumn("_edge", is_edge).where("_edge").drop("_edge"), layout.month_edges, ["month"], None, "month")
+    """Keep each county's first and last row of a month, per state it was reported under.
+
+    Every task finds the edges among its own rows first, so few rows are shuffled.
+    """
+    rest = [c for c in feed_ops.CURRENT_COLUMNS if c not in ("date", "state_name", "geo_id")]
+    row = F.struct("date", *rest)
+    series = _current_table(spark, layout, months).groupBy("state_name", "geo_id", month_label("date").alias("month"))
+    edges = series.agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("_edges"))
+    edges = edges.select("state_name", "geo_id", "month", F.inline("_edges")).select(*feed_ops.CURRENT_COLUMNS, "month")
+    upsert(edges, layout.month_edges, ["month"], None, "month")
 
 
 def _series_around(
@@ -170,12 +175,18 @@ def _county_series(spark: SparkSession, layout: CountyStreamLayout, changed: Dat
     return _series_around(spark, layout, months, changed.select("geo_id").distinct(), ["geo_id"])
 
 
-def _changed_and_next(touched: DataFrame, changed: DataFrame) -> DataFrame:
-    """The county-days whose change a batch affects: its own, and each one's next date."""
-    own = changed.select(*feed_ops.KEY, F.lit(True).alias("_own"))
-    marked = touched.select(*feed_ops.KEY).join(own, list(feed_ops.KEY), "left")
-    before = F.lag("_own").over(Window.partitionBy("geo_id").orderBy("date"))
-    return marked.withColumn("_before", before).where("_own OR _before").select(*feed_ops.KEY)
+def _marked_changes(series: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The series' changes; ``is_affected`` marks a batch's own days and each one's next date.
+
+    The days that arrived are laid among the rows of their county, so that one shuffle by
+    county serves both the marks and the changes.
+    """
+    days = arrived.select(*feed_ops.KEY).distinct().withColumn("_mark", F.lit(True))
+    rows = series.withColumn("_mark", F.lit(False)).unionByName(days, allowMissingColumns=True).repartition("geo_id")
+    own = F.max("_mark").over(Window.partitionBy(*feed_ops.KEY))
+    rows = rows.withColumn("_own", own).where(~F.col("_mark"))
+    before = F.lag("_own", 1, False).over(Window.partitionBy("geo_id").orderBy("date"))
+    return ca.county_changes(rows.withColumn("is_affected", F.col("_own") | before)).drop("_mark", "_own")
 
 
 # --- the current county table ---------------------------------------------------------------
@@ -224,7 +235,7 @@ def stream_county_deltas(
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = _merge_current(spark, batch, batch_id, layout)
         _, series = _county_series(spark, layout, changed)
-        changes = ca.county_changes(series).join(_changed_and_next(series, changed), list(feed_ops.KEY), "left_semi")
+        changes = _marked_changes(series, changed).where("is_affected")
         upsert(changes.select(*DELTA_COLUMNS).withColumn("month", month_label("date")), deltas_path, feed_ops.KEY, None, "month")
 
     run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "county_stream_deltas")
@@ -416,7 +427,7 @@ def _merge_moments(spark: SparkSession, layout: CountyStreamLayout, changed: Dat
     """
     sums_path, moments_path = layout.output("month_sums"), layout.output("moments")
     months, series = _county_series(spark, layout, changed)
-    changes = ca.county_changes(series)
+    changes = _marked_changes(series, changed)
     value = F.col("value").cast("decimal(19,0)")
     inside = _by_measure(changes.withColumn("month", month_label("date")).where(in_partitions("month", months)), "month")
     sums = inside.groupBy("geo_id", "measure", "month").agg(F.count("value").alias("n"), F.sum("value").alias("total"), F.sum(value * value).cast("decimal(38,0)").alias("squares"))
@@ -436,7 +447,7 @@ def _merge_moments(spark: SparkSession, layout: CountyStreamLayout, changed: Dat
     )
     stored = upsert(moments, moments_path, ["geo_id", "measure"], None, "bucket")
 
-    new = _by_measure(changes.join(_changed_and_next(series, changed), list(feed_ops.KEY), "left_semi"), "state_name", "date")
+    new = _by_measure(changes.where("is_affected"), "state_name", "date")
     score = safe_divide(F.col("value") - F.col("mean_change"), F.col("stddev_change"))
     return new.where("value IS NOT NULL").join(stored, ["geo_id", "measure"]).withColumn("zscore", score)
 
@@ -445,8 +456,7 @@ def _write_scores(scored: DataFrame, batch_id: int, path: str) -> None:
     """Write a batch's scores, replacing those of its earlier attempt."""
     rows = scored.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*ALERT_COLUMNS)
     (
-        cluster_for_write(rows, "batch_id")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)

@@ -21,6 +21,7 @@ from panelstats.sources import tables
 from panelstats.streaming import feed_streams as fs
 
 from .conftest import as_bag
+from .test_plans import plan
 
 D = dt.date
 UTC = dt.timezone.utc
@@ -206,3 +207,17 @@ def test_moments_follow_late_rows_revisions_and_replays(spark, landing, scratch_
     again = fs.stream_change_moments(spark, landing, out, max_files_per_trigger=1)
     assert as_bag(again.collect()) == as_bag(want)
     assert spark.read.parquet(os.path.join(out, "scores")).where("batch_id = 2").count() == 4
+
+
+def test_month_edges_are_found_before_rows_are_shuffled(spark, landing, scratch_dir, monkeypatch):
+    plans = []
+    upsert = fs.upsert
+
+    def seen(updates, path, *rest):
+        if path.endswith("month_edges"):
+            plans.append(plan(updates))
+        return upsert(updates, path, *rest)
+
+    monkeypatch.setattr(fs, "upsert", seen)
+    run_in_two_parts(spark, landing, fs.stream_county_deltas, os.path.join(scratch_dir, "out"))
+    assert plans and all("partial_min" in text and "Window" not in text for text in plans)
