@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.functions.columns import utc_date
+from panelstats.functions.columns import month_start, utc_date
 
 KEY = ("geo_id", "date")
 FEED_COLUMNS = ("geo_id", "date", "state_name", "county", "confirmed_cases", "deaths", "loaded_at")
@@ -76,9 +76,20 @@ def latest_delivery(rows: DataFrame, labels: Sequence[str] = LABELS) -> DataFram
     order and exact repeats collapse.  The counts of the survivor do not depend
     on the labels, which are long; leave out those that are not needed.
     """
-    best = F.max(F.struct("loaded_at", "confirmed_cases", "deaths", *labels))
-    columns = [c for c in CURRENT_COLUMNS if c not in KEY and c not in set(LABELS) - set(labels)]
-    return rows.groupBy(*KEY).agg(best.alias("_c")).select(*KEY, *[F.col(f"_c.{c}").alias(c) for c in columns])
+    columns = [c for c in CURRENT_COLUMNS if c not in set(LABELS) - set(labels)]
+    return latest_by_month(rows, ["geo_id"], labels).select("geo_id", F.inline("days")).select(*columns)
+
+
+def latest_by_month(rows: DataFrame, series: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
+    """Per series and ``month``, the latest delivery of each of its days, in order (``days``).
+
+    The days of a month are reduced side by side in one group, so they are shuffled and
+    stored next to each other, where their equal labels and similar counts compress well.
+    """
+    version = F.struct("loaded_at", "confirmed_cases", "deaths", *labels, "date")
+    days = F.array(*[F.max(F.when(F.dayofmonth("date") == day, version)) for day in range(1, 32)])
+    months = rows.groupBy(*series, month_start("date").alias("month")).agg(days.alias("_days"))
+    return months.select(*series, "month", F.filter("_days", lambda day: day.isNotNull()).alias("days"))
 
 
 def current_rows(feed: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
@@ -88,7 +99,7 @@ def current_rows(feed: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     ``max``), so repeated and revised deliveries collapse where they are read
     and even a county, or a group of copies, holding a large share of the feed
     never reaches one task whole; the shuffle then spreads rows by county and
-    date.  Later per-county windows shuffle the reduced rows, at most one per
+    month.  Later per-county windows shuffle the reduced rows, at most one per
     county and calendar day.
     """
     return latest_delivery(accepted_rows(feed), labels)

@@ -28,14 +28,13 @@ from panelstats.sources.sinks import (
     cluster_for_write,
     read_or_empty,
     table_exists,
+    merge_partitions,
     upsert,
     write_table,
 )
 
 log = logging.getLogger(__name__)
 
-CURRENT_PRECEDENCE = ("loaded_at", "confirmed_cases", "deaths", "state_name", "county")
-
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.county_daily(spark, data_dir)
@@ -97,15 +96,19 @@ def upsert_current(current: DataFrame, path: str) -> DataFrame:
     included) rewrite only the few months they touch.  A stored row is
     replaced only by a later delivery, so replays change nothing.
     """
-    updates = current.withColumn("month", month_label("date"))
-    merged = upsert(updates, path, feed_ops.KEY, CURRENT_PRECEDENCE, "month")
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if stored is None else stored.unionByName(new)
+        return feed_ops.latest_delivery(rows).withColumn("month", month_label("date")).select(*new.columns)
+
+    merged = merge_partitions(current.withColumn("month", month_label("date")), path, "month", merge, sorted_by=feed_ops.KEY)
     return merged.select(*feed_ops.CURRENT_COLUMNS)
 
 
 def county_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every county and date, upserted into the current table."""
     path = os.path.join(job_dir(spark, data_dir, "county_current_snapshot"), "current")
-    return upsert_current(_current(spark, data_dir, feed_ops.LABELS), path)
+    return upsert_current(feed_ops.accepted_rows(_feed(spark, data_dir)), path)
 
 
 def upsert_population(population: DataFrame, path: str) -> DataFrame:
@@ -406,7 +409,7 @@ def county_analysis_run(spark: SparkSession, data_dir: str, stop_after: int | No
 
     steps = [
         ("county_feed_validate", lambda: validate_feed(_feed(spark, data_dir), os.path.join(out, "county_feed_validate"))),
-        ("county_current_snapshot", lambda: upsert_current(_current(spark, data_dir, feed_ops.LABELS), current_path)),
+        ("county_current_snapshot", lambda: upsert_current(feed_ops.accepted_rows(_feed(spark, data_dir)), current_path)),
         ("county_population_current", lambda: upsert_population(_population(spark, data_dir), population_path)),
         ("county_daily_zscores", lambda: write_table(ca.county_daily_zscores(current()), os.path.join(out, "county_daily_zscores"))),
         ("county_monthly_new_counts", lambda: write_table(ca.county_monthly_new_counts(current()), os.path.join(out, "county_monthly_new_counts"))),

@@ -205,7 +205,7 @@ def ingest_county_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _merge_current(spark, batch, batch_id, layout)
 
-    run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "county_stream_ingest")
+    run_batches(_feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "county_stream_ingest")
     return _current_table(spark, layout)
 
 
@@ -238,7 +238,7 @@ def stream_county_deltas(
         changes = _marked_changes(series, changed).where("is_affected")
         upsert(changes.select(*DELTA_COLUMNS).withColumn("month", month_label("date")), deltas_path, feed_ops.KEY, None, "month")
 
-    run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "county_stream_deltas")
+    run_batches(_feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "county_stream_deltas")
     return spark.read.parquet(deltas_path).select(*DELTA_COLUMNS)
 
 
@@ -280,7 +280,7 @@ def stream_county_monthly_high(
         upsert(highs, highs_path, ("geo_id", "year", "month"), None, "year_month")
 
     run_batches(
-        _feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "county_monthly_high"
+        _feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "county_monthly_high"
     )
     return spark.read.parquet(highs_path).select(*HIGH_COLUMNS)
 
@@ -335,7 +335,7 @@ def stream_state_totals(
         later = totals.select("state_name", *TOTAL_COLUMNS[1:], "month").unionByName(empty, allowMissingColumns=True)
         upsert(later.where(F.col("month") >= min(months)) if months else later, totals_path, ["state_name", "month"], None, "month")
 
-    run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "state_totals")
+    run_batches(_feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "state_totals")
     return spark.read.parquet(totals_path).where("date IS NOT NULL").select(*TOTAL_COLUMNS)
 
 
@@ -394,7 +394,7 @@ def stream_delivery_counts(
         )
         upsert(summary.withColumn("month", month_label("load_day")), counts_path, ("state_name", "load_day"), None, "month")
 
-    run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "delivery_counts")
+    run_batches(_feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "delivery_counts")
     return spark.read.parquet(counts_path).select(*COUNT_COLUMNS)
 
 
@@ -511,7 +511,7 @@ def stream_anomaly_alerts(
         changed = _merge_current(spark, batch, batch_id, layout)
         _write_scores(_merge_moments(spark, layout, changed).where(outside_band("zscore", lo, hi)), batch_id, alerts_path)
 
-    run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "anomaly_alerts")
+    run_batches(_feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "anomaly_alerts")
     if not path_exists(spark, alerts_path):
         return spark.createDataFrame([], ALERTS)
     return spark.read.schema(ALERTS).parquet(alerts_path).select(*ALERT_COLUMNS)

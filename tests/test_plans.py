@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelstats.operators import feed as feed_ops
 from panelstats.plans import county_analyses as ca
 from panelstats.plans import state_analyses as sa
-from panelstats.plans import county_jobs, county_models, state_jobs
+from panelstats.plans import county_jobs, county_models, forecasts, state_jobs
 from panelstats.sources import population, tables
 from panelstats.sources.sinks import cluster_for_write
 
@@ -102,3 +102,25 @@ def test_tasks_by_county_grow_in_number_with_the_feed(spark, small_dir, monkeypa
     ]
     for report in reports:
         assert re.search(r"hashpartitioning\(geo_id#\d+L, 5\d\), REPARTITION_BY_NUM", plan(report(spark, small_dir)))
+
+
+def shuffle_keys(text: str) -> list[str]:
+    """The columns that each shuffle of a formatted plan goes by."""
+    return re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
+
+
+def test_days_of_a_month_are_shuffled_together(spark, small_dir):
+    keys = shuffle_keys(plan(feed_ops.current_rows(tables.county_daily(spark, small_dir))))
+    assert len(keys) == 1 and keys[0].startswith("geo_id#") and " date#" not in keys[0]
+
+
+def test_unassigned_counts_are_split_from_months_not_days(spark, small_dir):
+    keys = shuffle_keys(plan(county_models.county_unassigned_split(spark, small_dir)))
+    assert keys and not any(" date#" in k for k in keys)
+
+
+def test_forecasts_do_not_repeat_rows_per_origin_before_reducing_them(spark, small_dir):
+    text = plan(forecasts.weekly_cases_as_known(tables.county_daily(spark, small_dir)))
+    tree = text.split("\n\n")[0].splitlines()
+    below = tree[max(i for i, line in enumerate(tree) if "Exchange" in line) + 1 :]
+    assert any("Aggregate" in line for line in below) and not any("Generate" in line for line in below)

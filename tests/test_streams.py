@@ -21,7 +21,7 @@ from panelstats.sources import tables
 from panelstats.streaming import feed_streams as fs
 
 from .conftest import as_bag
-from .test_plans import plan
+from .test_plans import plan, shuffle_keys
 
 D = dt.date
 UTC = dt.timezone.utc
@@ -221,3 +221,33 @@ def test_month_edges_are_found_before_rows_are_shuffled(spark, landing, scratch_
     monkeypatch.setattr(fs, "upsert", seen)
     run_in_two_parts(spark, landing, fs.stream_county_deltas, os.path.join(scratch_dir, "out"))
     assert plans and all("partial_min" in text and "Window" not in text for text in plans)
+
+
+@pytest.mark.parametrize("runner", [fs.ingest_county_stream, fs.stream_county_monthly_high])
+def test_a_batch_is_merged_by_month(spark, landing, scratch_dir, monkeypatch, runner):
+    merged, reduce = [], feed_ops.latest_delivery
+    monkeypatch.setattr(feed_ops, "latest_delivery", lambda *a: merged.append(plan(reduce(*a))) or reduce(*a))
+    land(landing, 0, files()[0])
+    runner(spark, landing, os.path.join(scratch_dir, "out"))
+    assert len(merged) == 1 and not any(" date#" in keys for keys in shuffle_keys(merged[0]))
+
+
+@pytest.mark.parametrize("runner", [fs.stream_county_deltas, fs.stream_state_totals])
+def test_a_first_batch_looks_nothing_up(spark, landing, scratch_dir, monkeypatch, runner):
+    looked_up, around = [], fs._series_around
+    monkeypatch.setattr(fs, "_series_around", lambda *a: looked_up.append(a) or around(*a))
+    out = os.path.join(scratch_dir, "out")
+    land(landing, 0, files()[0])
+    runner(spark, landing, out)
+    assert not looked_up
+    land(landing, 1, files()[1])
+    runner(spark, landing, out)
+    assert len(looked_up) == 1
+
+
+def test_alerts_score_the_changes_that_went_into_the_moments(spark, landing, scratch_dir, monkeypatch):
+    written, write = [], fs._write_scores
+    monkeypatch.setattr(fs, "_write_scores", lambda scored, *a: written.append(plan(scored)) or write(scored, *a))
+    land(landing, 0, files()[0])
+    fs.stream_anomaly_alerts(spark, landing, os.path.join(scratch_dir, "alerts"))
+    assert len(written) == 1 and "InMemoryTableScan" in written[0]
