@@ -101,25 +101,16 @@ class CountyStreamLayout:
         return os.path.join(self.out_dir, name)
 
 
-def _with_batch(handle):
-    """Cache the micro-batch while ``handle`` reads it several times."""
+def _merge_current(spark: SparkSession, batch: DataFrame, batch_id: int, layout: CountyStreamLayout) -> tuple[DataFrame, bool]:
+    """Quarantine the batch's rejected rows and upsert its usable ones.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run
-
-
-def _merge_current(spark: SparkSession, batch: DataFrame, batch_id: int, layout: CountyStreamLayout) -> DataFrame:
-    """Quarantine the batch's rejected rows and upsert its usable ones; return those, repeats included."""
+    Returns those, repeats included, and whether they are all that the table holds.
+    """
     _quarantine(batch, batch_id, layout.quarantine)
     arrived = feed_ops.accepted_rows(batch)
     upsert_current(arrived, layout.current)
-    return arrived
+    is_first = not table_exists(spark, layout.current)
+    return arrived, is_first
 
 
 def _current_table(spark: SparkSession, layout: CountyStreamLayout, months: list[str] | None = None) -> DataFrame:
@@ -135,7 +126,7 @@ def _months_of(days: DataFrame, day: str = "date") -> list[str]:
     return [r[0] for r in days.select(month_label(day)).distinct().collect()]
 
 
-def _merge_edges(spark: SparkSession, layout: CountyStreamLayout, months: list[str]) -> None:
+def _merge_edges(spark: SparkSession, layout: CountyStreamLayout, months: list[str] | None = None) -> None:
     """Keep each county's first and last row of a month, per state it was reported under.
 
     Every task finds the edges among its own rows first, so few rows are shuffled.
@@ -168,11 +159,21 @@ def _series_around(
     return months, inside.unionByName(edges.where(~in_partitions("month", months)).select(*feed_ops.CURRENT_COLUMNS))
 
 
-def _county_series(spark: SparkSession, layout: CountyStreamLayout, changed: DataFrame) -> tuple[list[str], DataFrame]:
-    """The series of the counties that a batch changed, around the months it touched."""
-    months = _months_of(changed)
+def _county_changes(
+    spark: SparkSession, layout: CountyStreamLayout, arrived: DataFrame, is_first: bool
+) -> tuple[list[str], DataFrame]:
+    """The months that a batch touched and the changes in them of the counties it touched.
+
+    ``is_affected`` marks the changes that the batch made or altered.  A first batch made
+    them all, so nothing needs to be looked up for it.
+    """
+    months = _months_of(arrived)
     _merge_edges(spark, layout, months)
-    return _series_around(spark, layout, months, changed.select("geo_id").distinct(), ["geo_id"])
+    if is_first:
+        rows = _current_table(spark, layout).select(*feed_ops.KEY, "state_name", "confirmed_cases", "deaths")
+        return months, ca.county_changes(rows).withColumn("is_affected", F.lit(True))
+    months, series = _series_around(spark, layout, months, arrived.select("geo_id").distinct(), ["geo_id"])
+    return months, _marked_changes(series, arrived)
 
 
 def _marked_changes(series: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -233,10 +234,8 @@ def stream_county_deltas(
     deltas_path = layout.output("deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = _merge_current(spark, batch, batch_id, layout)
-        _, series = _county_series(spark, layout, changed)
-        changes = _marked_changes(series, changed).where("is_affected")
-        upsert(changes.select(*DELTA_COLUMNS).withColumn("month", month_label("date")), deltas_path, feed_ops.KEY, None, "month")
+        _, changes = _county_changes(spark, layout, *_merge_current(spark, batch, batch_id, layout))
+        upsert(changes.where("is_affected").select(*DELTA_COLUMNS).withColumn("month", month_label("date")), deltas_path, feed_ops.KEY, None, "month")
 
     run_batches(_feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "county_stream_deltas")
     return spark.read.parquet(deltas_path).select(*DELTA_COLUMNS)
@@ -265,7 +264,7 @@ def stream_county_monthly_high(
     highs_path = layout.output("monthly_high")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = _merge_current(spark, batch, batch_id, layout)
+        changed, _ = _merge_current(spark, batch, batch_id, layout)
         months = changed.select(
             "geo_id", F.year("date").cast("long").alias("year"), F.month("date").cast("long").alias("month")
         ).distinct()
@@ -424,6 +423,8 @@ def _merge_moments(spark: SparkSession, layout: CountyStreamLayout, changed: Dat
     exact whole numbers.  A late row or a revision replaces the sums of its own
     month, so what it corrects is undone, a replayed batch undoes nothing
     twice, and a county's moments are the sums over its months.
+    ``months`` and ``changes`` come from :func:`_county_changes`.
+
     """
     sums_path, moments_path = layout.output("month_sums"), layout.output("moments")
     months, series = _county_series(spark, layout, changed)
