@@ -23,7 +23,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -416,7 +417,7 @@ def _by_measure(changes: DataFrame, *keep: str) -> DataFrame:
     return changes.select("geo_id", *keep, F.inline(F.array(*measures)))
 
 
-def _merge_moments(spark: SparkSession, layout: CountyStreamLayout, changed: DataFrame) -> DataFrame:
+def _merge_moments(spark: SparkSession, layout: CountyStreamLayout, months: list[str], changes: DataFrame) -> DataFrame:
     """Bring the changes' moments up to date with a batch and return the scores of what it changed.
 
     The number, sum and sum of squares of a county's changes are kept per month, as
@@ -427,14 +428,12 @@ def _merge_moments(spark: SparkSession, layout: CountyStreamLayout, changed: Dat
 
     """
     sums_path, moments_path = layout.output("month_sums"), layout.output("moments")
-    months, series = _county_series(spark, layout, changed)
-    changes = _marked_changes(series, changed)
     value = F.col("value").cast("decimal(19,0)")
     inside = _by_measure(changes.withColumn("month", month_label("date")).where(in_partitions("month", months)), "month")
     sums = inside.groupBy("geo_id", "measure", "month").agg(F.count("value").alias("n"), F.sum("value").alias("total"), F.sum(value * value).cast("decimal(38,0)").alias("squares"))
-    upsert(sums, sums_path, ["geo_id", "measure", "month"], None, "month")
+    upsert(cluster_for_write(sums, "month"), sums_path, ["geo_id", "measure", "month"], None, "month")
 
-    stored = spark.read.parquet(sums_path).join(changed.select("geo_id").distinct(), "geo_id", "left_semi")
+    stored = spark.read.parquet(sums_path).join(changes.select("geo_id").distinct(), "geo_id", "left_semi")
     whole = stored.groupBy("geo_id", "measure").agg(*[F.sum(c).cast(t).alias(c) for c, t in (("n", "bigint"), ("total", "bigint"), ("squares", "decimal(38,0)"))])
     total = F.col("total").cast("decimal(19,0)")
     spread = (F.col("n").cast("decimal(19,0)") * F.col("squares") - total * total).cast("double")
@@ -448,9 +447,30 @@ def _merge_moments(spark: SparkSession, layout: CountyStreamLayout, changed: Dat
     )
     stored = upsert(moments, moments_path, ["geo_id", "measure"], None, "bucket")
 
-    new = _by_measure(changes.where("is_affected"), "state_name", "date")
-    score = safe_divide(F.col("value") - F.col("mean_change"), F.col("stddev_change"))
-    return new.where("value IS NOT NULL").join(stored, ["geo_id", "measure"]).withColumn("zscore", score)
+    # one row per county, so that changes stay where they are and need no shuffle by measure
+    moment = F.struct("mean_change", "stddev_change")
+    wide = stored.groupBy("geo_id").agg(*[F.max(F.when(F.col("measure") == m, moment)).alias(f"_{m}") for m in ca.MEASURES])
+    scores = [F.struct(F.lit(m).alias("measure"), F.col(f"{m}_day").alias("value"), F.col(f"_{m}").alias("_moment")) for m in ca.MEASURES]
+    new = changes.where("is_affected").join(wide, "geo_id").select("geo_id", "state_name", "date", F.inline(F.array(*scores)))
+    score = safe_divide(F.col("value") - F.col("_moment.mean_change"), F.col("_moment.stddev_change"))
+    return new.where("value IS NOT NULL").withColumn("zscore", score)
+
+
+def _score_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, layout: CountyStreamLayout, path: str, wanted: Column | None = None
+) -> None:
+    """Merge a batch and write the scores of what it changed, or the ``wanted`` ones.
+
+    Its changes go into the moments first and are then scored against them; they are kept
+    on disk meanwhile, so that each county's days are shuffled once.
+    """
+    months, changes = _county_changes(spark, layout, *_merge_current(spark, batch, batch_id, layout))
+    changes = changes.select(*DELTA_COLUMNS, "state_name", "is_affected").persist(StorageLevel.DISK_ONLY)
+    try:
+        scored = _merge_moments(spark, layout, months, changes)
+        _write_scores(scored if wanted is None else scored.where(wanted), batch_id, path)
+    finally:
+        changes.unpersist()
 
 
 def _write_scores(scored: DataFrame, batch_id: int, path: str) -> None:
@@ -476,10 +496,9 @@ def stream_change_moments(
     layout = CountyStreamLayout(out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = _merge_current(spark, batch, batch_id, layout)
-        _write_scores(_merge_moments(spark, layout, changed), batch_id, layout.output("scores"))
+        _score_batch(spark, batch, batch_id, layout, layout.output("scores"))
 
-    run_batches(_feed_stream(spark, source, max_files_per_trigger), _with_batch(handle), layout.checkpoint, "change_moments")
+    run_batches(_feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "change_moments")
     return spark.read.parquet(layout.output("moments")).select(*MOMENT_COLUMNS)
 
 
@@ -509,8 +528,7 @@ def stream_anomaly_alerts(
     alerts_path = layout.output("alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = _merge_current(spark, batch, batch_id, layout)
-        _write_scores(_merge_moments(spark, layout, changed).where(outside_band("zscore", lo, hi)), batch_id, alerts_path)
+        _score_batch(spark, batch, batch_id, layout, alerts_path, outside_band("zscore", lo, hi))
 
     run_batches(_feed_stream(spark, source, max_files_per_trigger), handle, layout.checkpoint, "anomaly_alerts")
     if not path_exists(spark, alerts_path):
