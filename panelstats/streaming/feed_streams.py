@@ -314,16 +314,19 @@ def stream_state_totals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         states = os.path.join(layout.output("touched_states"), str(batch_id))
         if not table_exists(spark, states):
-            rows = feed_ops.current_rows(batch).select(*feed_ops.KEY, "state_name")
+            rows = feed_ops.accepted_rows(batch).select(*feed_ops.KEY, "state_name")
             if table_exists(spark, layout.current):
                 stored = _current_table(spark, layout, _months_of(rows)).select(*feed_ops.KEY, "state_name")
-                rows = rows.unionByName(stored.join(rows.select(*feed_ops.KEY), list(feed_ops.KEY), "left_semi"))
+                rows = rows.unionByName(stored.join(rows.select(*feed_ops.KEY).distinct(), list(feed_ops.KEY), "left_semi"))
             write_table(rows.select("state_name", month_label("date").alias("month")).distinct(), states)
         touched = spark.read.schema("state_name string, month string").parquet(states)
-        _merge_current(spark, batch, batch_id, layout)
+        _, is_first = _merge_current(spark, batch, batch_id, layout)
         months = [r[0] for r in touched.select("month").distinct().collect()]
         _merge_edges(spark, layout, months)
-        months, series = _series_around(spark, layout, months, touched.select("state_name").distinct(), ["state_name", "geo_id"])
+        if is_first:
+            series = _current_table(spark, layout)
+        else:
+            months, series = _series_around(spark, layout, months, touched.select("state_name").distinct(), ["state_name", "geo_id"])
         moves = ca.state_moves(series).withColumn("month", month_label("date")).where(in_partitions("month", months))
         # a state-month that lost its last row keeps an empty one, which replaces what was stored
         gone = touched.join(moves, ["state_name", "month"], "left_anti")
