@@ -13,7 +13,9 @@ import logging
 import os
 
 from collections.abc import Sequence
+from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -404,6 +406,12 @@ def county_analysis_run(spark: SparkSession, data_dir: str, stop_after: int | No
     def current() -> DataFrame:
         return spark.read.parquet(current_path).select(*feed_ops.CURRENT_COLUMNS)
 
+    @cache
+    def series() -> DataFrame:
+        """Current rows by county, shuffled once for all reports that go through a county's days."""
+        rows = current().select(*feed_ops.KEY, "state_name", "confirmed_cases", "deaths")
+        return rows.repartition("geo_id").persist(StorageLevel.DISK_ONLY)
+
     def population() -> DataFrame:
         return spark.read.parquet(population_path).select("geo_id", "year", "population", "published_at")
 
@@ -411,10 +419,10 @@ def county_analysis_run(spark: SparkSession, data_dir: str, stop_after: int | No
         ("county_feed_validate", lambda: validate_feed(_feed(spark, data_dir), os.path.join(out, "county_feed_validate"))),
         ("county_current_snapshot", lambda: upsert_current(feed_ops.accepted_rows(_feed(spark, data_dir)), current_path)),
         ("county_population_current", lambda: upsert_population(_population(spark, data_dir), population_path)),
-        ("county_daily_zscores", lambda: write_table(ca.county_daily_zscores(current()), os.path.join(out, "county_daily_zscores"))),
-        ("county_monthly_new_counts", lambda: write_table(ca.county_monthly_new_counts(current()), os.path.join(out, "county_monthly_new_counts"))),
+        ("county_daily_zscores", lambda: write_table(ca.county_daily_zscores(series()), os.path.join(out, "county_daily_zscores"))),
+        ("county_monthly_new_counts", lambda: write_table(ca.county_monthly_new_counts(series()), os.path.join(out, "county_monthly_new_counts"))),
         ("county_cases_per_100k", lambda: write_table(ca.county_cases_per_100k(current(), population()), os.path.join(out, "county_cases_per_100k"))),
-        ("state_rollup_from_counties", lambda: write_table(ca.state_rollup_from_counties(current()), os.path.join(out, "state_rollup_from_counties"))),
+        ("state_rollup_from_counties", lambda: write_table(ca.state_rollup_from_counties(series()), os.path.join(out, "state_rollup_from_counties"))),
         ("county_late_arrivals", lambda: write_table(ca.county_late_arrivals(_feed(spark, data_dir)), os.path.join(out, "county_late_arrivals"))),
     ]
     result_paths = {
@@ -423,14 +431,16 @@ def county_analysis_run(spark: SparkSession, data_dir: str, stop_after: int | No
         "county_population_current": population_path,
     }
     counts = []
-    for i, (name, run) in enumerate(steps):
-        if stop_after is not None and i >= stop_after:
-            return spark.createDataFrame(counts, RUN_SCHEMA)
-        if not finished(name):
-            run()
-            finish(name)
-        else:
-            log.info("step %s already done for this input", name)
-        path = result_paths.get(name, os.path.join(out, name))
-        counts.append((name, spark.read.parquet(path).count()))
+    try:
+        for name, run in steps[:stop_after]:
+            if not finished(name):
+                run()
+                finish(name)
+            else:
+                log.info("step %s already done for this input", name)
+            path = result_paths.get(name, os.path.join(out, name))
+            counts.append((name, spark.read.parquet(path).count()))
+    finally:
+        if series.cache_info().currsize:
+            series().unpersist()
     return spark.createDataFrame(counts, RUN_SCHEMA)

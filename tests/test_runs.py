@@ -9,6 +9,8 @@ import pytest
 from panelstats.plans import county_jobs, state_jobs
 from panelstats.sources import tables
 
+from .test_plans import plan
+
 
 @pytest.fixture
 def fresh_output(spark, scratch_dir):
@@ -50,3 +52,12 @@ def test_county_run_resumes_after_a_stop(spark, small_dir, scratch_dir):
     spark.conf.unset("spark.panelstats.outputDir")
     assert resumed == whole == again
     assert whole["county_current_snapshot"] == county_jobs.county_current_snapshot(spark, small_dir).count()
+
+
+def test_county_run_shuffles_the_series_once_for_its_reports(spark, small_dir, fresh_output, monkeypatch):
+    plans, write = {}, county_jobs.write_table
+    monkeypatch.setattr(county_jobs, "write_table", lambda df, path, **how: plans.update({os.path.basename(path): plan(df)}) or write(df, path, **how))
+    county_jobs.county_analysis_run(spark, small_dir)
+    for report in ("county_daily_zscores", "county_monthly_new_counts", "state_rollup_from_counties"):
+        assert "InMemoryTableScan" in plans[report]
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
