@@ -62,15 +62,26 @@ def weekly_cases_as_known(feed: DataFrame) -> DataFrame:
     """Per county and origin, new cases of the last three weeks from rows delivered before it.
 
     Each row counts for the few origins between its delivery and ``MEMORY`` days
-    after its date, so no snapshot of the feed is built.
+    after its date, so no snapshot of the feed is built.  Rows are first reduced by the
+    month they came in, side by side for each origin ahead, and not repeated per origin.
     """
     rows = feed.where(is_usable()).select(COUNTY, "date", "loaded_at", "confirmed_cases")
     first = F.add_months(month_start(utc_date("loaded_at")), 1)
     last = month_start(F.date_add("date", MEMORY))
-    origins = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("origin")
     row = F.struct("date", "loaded_at", "confirmed_cases")
-    levels = [F.max(F.when(F.col("date") <= F.date_sub("origin", cut), row))["confirmed_cases"].alias(f"_{i}") for i, cut in enumerate(CUTS)]
-    known = rows.where(first <= last).select("*", origins).groupBy(COUNTY, "origin").agg(*levels)
+
+    def ahead(months: int) -> Column:
+        origin = F.add_months(first, months)
+        counts = origin <= last
+        levels = [F.max(F.when(counts & (F.col("date") <= F.date_sub(origin, cut)), row)).alias(f"_{i}") for i, cut in enumerate(CUTS)]
+        return F.struct(F.lit(months).alias("_ahead"), F.max(counts).alias("_counts"), *levels)
+
+    # a row comes in after its date, so it counts for at most this many origins
+    origins = F.array(*[ahead(months) for months in range(MEMORY // 28 + 1)])
+    by_arrival = rows.where(first <= last).groupBy(COUNTY, first.alias("_first")).agg(origins.alias("_origins"))
+    counted = by_arrival.select(COUNTY, "_first", F.inline("_origins")).where("_counts")
+    levels = [F.max(f"_{i}")["confirmed_cases"].alias(f"_{i}") for i in range(len(CUTS))]
+    known = counted.groupBy(COUNTY, F.add_months("_first", F.col("_ahead")).alias("origin")).agg(*levels)
     # without an earlier row nothing is known to have come in that week
     weeks = [clip_lower(F.col(f"_{i}") - F.coalesce(f"_{i + 1}", f"_{i}")) for i in range(3)]
     return known.select(COUNTY, "origin", *[F.coalesce(w, F.lit(0)).alias(f"week{i}") for i, w in enumerate(weeks, 1)])
