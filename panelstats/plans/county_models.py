@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.columns import clip_lower, month_label, month_start, safe_divide
-from panelstats.operators.feed import KEY, current_rows, is_usable, is_usable_count
+from panelstats.operators.feed import KEY, current_rows, is_usable, is_usable_count, latest_by_month
 from panelstats.operators.series import add_deltas
 from panelstats.plans.county_analyses import population_current, with_skipped_days
 from panelstats.plans.county_jobs import current_series
@@ -159,10 +159,11 @@ def unassigned_split(feed: DataFrame) -> DataFrame:
     """
     series = ["_state", COUNTY]  # a county may change its state; unassigned counts belong to one
     rows = feed.where(is_usable_count()).withColumn("_state", F.when(F.col(COUNTY).isNull(), F.col("state_name")))
-    best = F.max(F.struct("loaded_at", *MEASURES, "state_name")).alias("_b")
-    latest = rows.groupBy(*series, "date").agg(best).select(*series, "date", "_b.*")
-    known_deaths = F.max_by("deaths", F.when(F.col("deaths").isNotNull(), F.col("date"))).alias("deaths")
-    monthly = latest.groupBy(*series, month_start("date").alias("month")).agg(F.max_by(F.struct("confirmed_cases", "state_name"), "date").alias("_l"), known_deaths)
+    last = F.element_at("days", -1)
+    known_deaths = F.try_element_at(F.filter("days", lambda day: day["deaths"].isNotNull()), F.lit(-1))["deaths"]
+    monthly = latest_by_month(rows, series, ["state_name"]).select(
+        *series, "month", F.struct(last["confirmed_cases"].alias("confirmed_cases"), last["state_name"].alias("state_name")).alias("_l"), known_deaths.alias("deaths")
+    )
     in_turn = Window.partitionBy(*series).orderBy("month")
     end = monthly.agg(F.max("month").alias("_end"))
     carried = monthly.crossJoin(F.broadcast(end)).select(
