@@ -28,9 +28,9 @@ from panelstats.session import job_dir
 from panelstats.sources import tables
 from panelstats.sources.sinks import (
     cluster_for_write,
+    merge_partitions,
     read_or_empty,
     table_exists,
-    merge_partitions,
     upsert,
     write_table,
 )
